@@ -35,13 +35,13 @@ def explode_videos(
 ) -> DataFrame:
     """One row per video element: ``harvest_seq``, ``position`` and the chosen leaves.
 
-    ``comment_sizes`` adds ``stored_comments``, the element's comment count, taken from the
-    repetition levels of the comments' ``Video_ID`` leaf (one repeated id, run-length
-    encoded) so no comment text is read.
+    ``comment_sizes`` adds ``stored_comments``, the element's comment count.  Read the lake
+    with ``read_lake_for_videos`` for this: its comment elements hold only the repeated,
+    run-length encoded ``Video_ID`` leaf, so no comment text is scanned.
     """
     arrays = [F.col(f"videos.{f}").alias(f) for f in fields]
     if comment_sizes:
-        arrays.append(F.transform(F.col("videos.comments.Video_ID"), lambda a: F.size(a)).alias("stored_comments"))
+        arrays.append(F.transform(F.col("videos.comments"), lambda a: F.size(a)).alias("stored_comments"))
     names = list(fields) + (["stored_comments"] if comment_sizes else [])
     zipped = lake.select(
         "harvest_seq",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from vidlake.functions.parsing import parse_int
 from vidlake.operators.keys import last_wins
 from vidlake.operators.nesting import explode_comments, explode_videos
-from vidlake.sources.tables import TableSet
+from vidlake.sources.tables import TableSet, read_lake_for_videos
 
 
 def flatten_lake_channels(lake: DataFrame) -> DataFrame:
@@ -79,7 +79,7 @@ def flatten_lake_comments(lake: DataFrame) -> DataFrame:
 
 def harvest_document_stats(lake: DataFrame) -> DataFrame:
     """Per document: stated vs stored video and comment counts and the largest comment array."""
-    sizes = F.transform(F.coalesce(F.col("videos.comments.Video_ID"), F.array()), lambda a: F.coalesce(F.size(a), F.lit(0)))
+    sizes = F.transform(F.coalesce(F.col("videos"), F.array()), lambda v: F.coalesce(F.size(v["comments"]), F.lit(0)))
     stated = F.transform(F.coalesce(F.col("videos.Comment_Count"), F.array()), lambda t: parse_int(t))
     return lake.select(
         "harvest_seq",
@@ -322,7 +322,7 @@ def run_flatten_lake_channels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_flatten_lake_videos(spark: SparkSession, root: str) -> DataFrame:
-    return flatten_lake_videos(TableSet(spark, root).lake_harvests)
+    return flatten_lake_videos(read_lake_for_videos(spark, root))
 
 
 def run_flatten_lake_comments(spark: SparkSession, root: str) -> DataFrame:
@@ -330,7 +330,7 @@ def run_flatten_lake_comments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_harvest_document_stats(spark: SparkSession, root: str) -> DataFrame:
-    return harvest_document_stats(TableSet(spark, root).lake_harvests)
+    return harvest_document_stats(read_lake_for_videos(spark, root))
 
 
 def run_duplicate_keys_in_lake(spark: SparkSession, root: str) -> DataFrame:
@@ -356,3 +356,34 @@ def run_playlist_changes_between_harvests(spark: SparkSession, root: str) -> Dat
 def run_stale_warehouse_videos(spark: SparkSession, root: str) -> DataFrame:
     t = TableSet(spark, root)
     return stale_warehouse_videos(t.lake_harvests, t.videos)
+
+
+# ---- reference SQL (DuckDB dialect) -----------------------------------------------------------------
+FLATTEN_LAKE_CHANNELS_SQL = """
+SELECT harvest_seq,
+       channel.Channel_Id AS channel_id,
+       channel.Channel_Name AS channel_name,
+       CASE WHEN regexp_matches(channel.Subscribers_Count, '^[+-]?[0-9]+$') THEN TRY_CAST(channel.Subscribers_Count AS BIGINT) END AS subscribers,
+       CASE WHEN regexp_matches(channel.Views, '^[+-]?[0-9]+$') THEN TRY_CAST(channel.Views AS BIGINT) END AS views,
+       channel.Channel_Description AS description,
+       CASE WHEN regexp_matches(channel.Total_Videos, '^[+-]?[0-9]+$') THEN TRY_CAST(channel.Total_Videos AS BIGINT) END AS total_videos,
+       channel.channel_Playlist_Id AS playlist_id,
+       CAST(coalesce(len(videos), 0) AS INTEGER) AS stored_videos
+FROM lake_harvests
+"""
+
+CHANNEL_GROWTH_SQL = """
+WITH d AS (
+  SELECT channel.Channel_Id AS channel_id, harvest_seq,
+         CASE WHEN regexp_matches(channel.Subscribers_Count, '^[+-]?[0-9]+$') THEN TRY_CAST(channel.Subscribers_Count AS BIGINT) END AS subs,
+         CASE WHEN regexp_matches(channel.Views, '^[+-]?[0-9]+$') THEN TRY_CAST(channel.Views AS BIGINT) END AS views
+  FROM lake_harvests WHERE channel.Channel_Id IS NOT NULL),
+e AS (
+  SELECT channel_id, count(*) AS documents, min(harvest_seq) AS first_harvest_seq, max(harvest_seq) AS last_harvest_seq
+  FROM d GROUP BY channel_id)
+SELECT e.channel_id, e.documents, e.first_harvest_seq, e.last_harvest_seq,
+       f.subs AS subscribers_first, l.subs AS subscribers_last, f.views AS views_first, l.views AS views_last,
+       l.subs - f.subs AS subscriber_growth, l.views - f.views AS view_growth
+FROM e JOIN d f ON f.channel_id = e.channel_id AND f.harvest_seq = e.first_harvest_seq
+       JOIN d l ON l.channel_id = e.channel_id AND l.harvest_seq = e.last_harvest_seq
+"""

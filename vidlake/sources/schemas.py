@@ -169,3 +169,20 @@ ALL_SCHEMAS = {
     "lake_harvests": LAKE_HARVESTS,
     **WAREHOUSE_SCHEMAS,
 }
+
+# The lake as read by video-level jobs: each comment element keeps only its repeated
+# Video_ID leaf, enough to size the arrays without reading any comment text.
+LAKE_HARVESTS_COMMENT_SIZES = _struct(
+    ("harvest_seq", L),
+    ("channel", LAKE_CHANNEL),
+    (
+        "videos",
+        T.ArrayType(
+            T.StructType(
+                [f for f in LAKE_VIDEO.fields if f.name != "comments"]
+                + [T.StructField("comments", T.ArrayType(_struct(("Video_ID", S)), True), True)]
+            ),
+            True,
+        ),
+    ),
+)

@@ -84,11 +84,14 @@ class TableStore:
         return paths
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        schema = schema or ALL_SCHEMAS[name]
+        schema = schema or ALL_SCHEMAS.get(name)
         paths = self.files(name)
         if not paths:
+            if schema is None:
+                raise FileNotFoundError(f"{name} has no rows stored under {self.root} and no declared schema")
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(*paths)
 
     # ---- writing -------------------------------------------------------------------------
     def _stage(self, name: str, df: DataFrame) -> str:

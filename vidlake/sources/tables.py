@@ -23,6 +23,13 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     return reader.parquet(table_path(root, name))
 
 
+def read_lake_for_videos(spark: SparkSession, root: str) -> DataFrame:
+    """The lake with comment elements narrowed to their ``Video_ID`` leaf (array sizes only)."""
+    from vidlake.sources.schemas import LAKE_HARVESTS_COMMENT_SIZES
+
+    return spark.read.schema(LAKE_HARVESTS_COMMENT_SIZES).parquet(table_path(root, "lake_harvests"))
+
+
 class TableSet:
     """Lazy access to the tables under one folder: ``TableSet(spark, root).videos``."""
 
