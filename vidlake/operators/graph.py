@@ -60,6 +60,7 @@ def bipartite_pagerank(
         return weight.select("node", F.lit(0.0).alias("score")).limit(0)
     state = weight.select("node", "W", "k", F.lit(1.0 / n).alias("score")).checkpoint()
     base = (1.0 - damping) / n
+    held = None
     for i in range(max_iter):
         r = state.select("node", (F.col("score") / F.col("W")).alias("r"))
         t = e.join(r, "node").groupBy("hub").agg(F.sum("r").alias("T"))
@@ -76,8 +77,13 @@ def bipartite_pagerank(
                 F.col("score").alias("_prev"),
             )
         )
+        # Each step reads the previous scores twice, so it is materialised before the next
+        # step; left lazy, the plan would double in size with every step.
         nxt = nxt.checkpoint() if i % CHECKPOINT_EVERY == 0 else nxt.cache()
         change = nxt.agg(F.sum(F.abs(F.col("score") - F.col("_prev")))).first()[0]
+        if held is not None:
+            held.unpersist()
+        held = nxt
         state = nxt.drop("_prev")
         if change < tol:
             break

@@ -14,6 +14,15 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(root: str, name: str) -> str:
+    """A glob naming exactly ``<root>/<name>.parquet`` for file stream sources.
+
+    A file stream source needs a folder or a glob; a one-name glob accepts both a single
+    Parquet file and a folder of files, and later files landing in that folder are picked up.
+    """
+    return f"{root.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
+
+
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Scan one table with its declared schema; ``fmt='json'`` reads landed JSON lines instead."""
     schema = ALL_SCHEMAS[name]

@@ -19,7 +19,7 @@ from vidlake.operators.keys import first_wins
 from vidlake.session import new_scratch_dir
 from vidlake.sources.schemas import COMMENT_THREAD_RESPONSES
 from vidlake.sources.store import TableStore
-from vidlake.sources.tables import table_path
+from vidlake.sources.tables import stream_path
 
 
 def read_comment_pages(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -131,7 +131,7 @@ def hourly_volume(store: TableStore) -> DataFrame:
 def _stream_into(spark: SparkSession, root: str, purpose: str, make_fold) -> TableStore:
     base = new_scratch_dir(spark, purpose)
     store = TableStore(spark, f"{base}/state")
-    _run(read_comment_pages(spark, table_path(root, "comment_thread_responses")), make_fold(store), f"{base}/checkpoint")
+    _run(read_comment_pages(spark, stream_path(root, "comment_thread_responses")), make_fold(store), f"{base}/checkpoint")
     return store
 
 

@@ -15,7 +15,7 @@ from vidlake.plans.migrate import migrate_lake, scratch_warehouse
 from vidlake.session import new_scratch_dir
 from vidlake.sources.schemas import LAKE_HARVESTS
 from vidlake.sources.store import TableStore
-from vidlake.sources.tables import table_path
+from vidlake.sources.tables import stream_path
 
 
 def fold_migration(warehouse: TableStore, progress: TableStore):
@@ -45,4 +45,4 @@ def stream_migrate(spark: SparkSession, lake_path: str, warehouse: TableStore, w
 
 def run_stream_migrate_new_harvests(spark: SparkSession, root: str) -> DataFrame:
     work = new_scratch_dir(spark, "stream-migrate")
-    return stream_migrate(spark, table_path(root, "lake_harvests"), scratch_warehouse(spark, root), work)
+    return stream_migrate(spark, stream_path(root, "lake_harvests"), scratch_warehouse(spark, root), work)
