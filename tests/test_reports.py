@@ -1,4 +1,4 @@
-"""The ten reports against their reference SQL, on the generated tables and the odd copy."""
+"""The ten reports against their expected-result SQL, on the generated tables and the odd copy."""
 
 from __future__ import annotations
 

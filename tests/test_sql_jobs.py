@@ -1,4 +1,4 @@
-"""Analytics, lake and landing jobs against their reference SQL on the generated and odd tables."""
+"""Analytics, lake and landing jobs against their expected-result SQL on the generated and odd tables."""
 
 from __future__ import annotations
 

@@ -25,3 +25,25 @@ def top_k_per_group(
     groups = [group] if isinstance(group, str) else list(group)
     w = Window.partitionBy(*groups).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
+
+
+def dense_rank_desc(df: DataFrame, column: str, rank_col: str = "rank", partitions: int | None = None) -> DataFrame:
+    """Dense rank by ``column`` descending (nulls excluded), without a global single-task window.
+
+    The distinct values are range-partitioned in descending order; each partition numbers its
+    own values and adds the count of values in the partitions before it (one small row per
+    partition), and the ranks are joined back on the value.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    values = df.where(F.col(column).isNotNull()).select(column).distinct()
+    ordered = values.repartitionByRange(n, F.col(column).desc()).select(column, F.spark_partition_id().alias("_pid"))
+    local = ordered.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(F.col(column).desc())))
+    counts = sorted((r["_pid"], r["count"]) for r in local.groupBy("_pid").count().collect())
+    offsets, running = [], 0
+    for pid, count in counts:
+        offsets.append((pid, running))
+        running += count
+    offset_df = spark.createDataFrame(offsets or [(0, 0)], "_pid int, _offset bigint")
+    ranks = local.join(F.broadcast(offset_df), "_pid").select(column, (F.col("_offset") + F.col("_local")).cast("int").alias(rank_col))
+    return df.join(ranks, column)

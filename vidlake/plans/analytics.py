@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vidlake.functions.parsing import date_prefix, utc_instant
 from vidlake.functions.text import normalize_name, normalize_spaced_text, nonempty, unescape_comment_html, words
-from vidlake.operators.topk import top_k_per_group
+from vidlake.operators.topk import dense_rank_desc, top_k_per_group
 from vidlake.sources.tables import TableSet
 
 
@@ -247,11 +247,9 @@ def first_comment_delay(videos: DataFrame, comments: DataFrame) -> DataFrame:
 
 
 def channel_rank_by_subscribers(channels: DataFrame) -> DataFrame:
-    """Dense rank of channels by subscribers, largest first."""
-    w = Window.orderBy(F.col("subscribers").desc())
-    return channels.where(F.col("subscribers").isNotNull()).select(
-        "channel_id", "channel_name", "subscribers", F.dense_rank().over(w).cast("int").alias("rank")
-    )
+    """Dense rank of channels by subscribers, largest first (distributed; see ``dense_rank_desc``)."""
+    ranked = dense_rank_desc(channels.select("channel_id", "channel_name", "subscribers"), "subscribers")
+    return ranked.select("channel_id", "channel_name", "subscribers", "rank")
 
 
 def avg_duration_per_channel_id(channels: DataFrame, videos: DataFrame) -> DataFrame:
@@ -395,7 +393,7 @@ def run_sample_comments(spark: SparkSession, root: str) -> DataFrame:
     return sample_comments(TableSet(spark, root).comments)
 
 
-# ---- reference SQL (DuckDB dialect) stating what some of these jobs return -------------------
+# ---- expected-result SQL (DuckDB dialect) stating what some of these jobs return -------------------
 CHANNEL_SUMMARY_SQL = """
 WITH v AS (
   SELECT v.video_id, v.playlist_id, v.view_count, v.like_count,

@@ -358,7 +358,7 @@ def run_stale_warehouse_videos(spark: SparkSession, root: str) -> DataFrame:
     return stale_warehouse_videos(t.lake_harvests, t.videos)
 
 
-# ---- reference SQL (DuckDB dialect) -----------------------------------------------------------------
+# ---- expected-result SQL (DuckDB dialect) -----------------------------------------------------------------
 FLATTEN_LAKE_CHANNELS_SQL = """
 SELECT harvest_seq,
        channel.Channel_Id AS channel_id,

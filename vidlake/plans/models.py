@@ -32,7 +32,7 @@ def fit_view_model(channels: DataFrame, videos: DataFrame) -> DataFrame:
     """Ordinary least squares of ln(1+views) on the four terms, via the normal equations.
 
     The Gram matrix X'X and X'y are ten plus four sums computed in one distributed
-    aggregation; only those numbers reach the driver, which solves the 4x4 system.
+    aggregation; only those numbers reach the Spark driver, which solves the 4x4 system.
     """
     rows = view_training_rows(channels, videos)
     sums = [F.sum(F.col(a) * F.col(b)).alias(f"{a}*{b}") for i, a in enumerate(TERMS) for b in TERMS[i:]]

@@ -204,7 +204,7 @@ def run_default_report(spark: SparkSession, root: str) -> DataFrame:
     return run_report(TableSet(spark, root), "top_viewed_videos", labelled=True)
 
 
-# ---- reference SQL (DuckDB dialect) stating what each report returns ---------------------
+# ---- expected-result SQL (DuckDB dialect) stating what each report returns ---------------------
 VIDEOS_WITH_CHANNELS_SQL = """
 SELECT v.video_name, c.channel_name
 FROM videos v JOIN channels c ON v.playlist_id = c.playlist_id
