@@ -46,3 +46,88 @@ def stream_migrate(spark: SparkSession, lake_path: str, warehouse: TableStore, w
 def run_stream_migrate_new_harvests(spark: SparkSession, root: str) -> DataFrame:
     work = new_scratch_dir(spark, "stream-migrate")
     return stream_migrate(spark, stream_path(root, "lake_harvests"), scratch_warehouse(spark, root), work)
+
+
+# ---- landed response files -> lake documents ---------------------------------------------------------
+def complete_harvests(requests: DataFrame, playlist_r: DataFrame, video_r: DataFrame, comment_r: DataFrame) -> DataFrame:
+    """Harvests whose landing has finished: every listed video answered and its comment pages ended.
+
+    A video's comment pages have ended when, with no page number missing before it, a page
+    failed or carried no next-page token.  Harvests the checks reject are finished as well.
+    """
+    from vidlake.plans.ingest import MAX_VIDEOS, comment_page_plan, distinct_pages, ingest_playlist_items
+
+    listed = ingest_playlist_items(playlist_r, MAX_VIDEOS)
+    answered = distinct_pages(video_r.where(F.col("page_no") == 0)).select(
+        "harvest_seq", F.col("request_id").alias("video_id"), F.coalesce(F.size("response.items"), F.lit(0)).alias("_n")
+    )
+    _, cuts = comment_page_plan(comment_r)
+    with_pages = distinct_pages(comment_r).select("harvest_seq", F.col("request_id").alias("video_id")).distinct()
+    ended = with_pages.join(
+        cuts.where(F.col("cause") == "missing_page").select("harvest_seq", "video_id"), ["harvest_seq", "video_id"], "left_anti"
+    )
+    pending = (
+        listed.join(answered, ["harvest_seq", "video_id"], "left")
+        .join(ended.withColumn("_ended", F.lit(True)), ["harvest_seq", "video_id"], "left")
+        .where(F.col("_n").isNull() | ((F.col("_n") > 0) & F.col("_ended").isNull()))
+        .select("harvest_seq")
+        .distinct()
+    )
+    has_playlist = distinct_pages(playlist_r.where(F.col("page_no") == 0)).select("harvest_seq").distinct()
+    return requests.select("harvest_seq").join(has_playlist, "harvest_seq", "left_semi").join(pending, "harvest_seq", "left_anti")
+
+
+def fold_harvests(landed_root: str, lake: TableStore):
+    from vidlake.plans.ingest import harvest_documents
+    from vidlake.sources.tables import TableSet
+
+    def fold(batch: DataFrame, _batch_id: int) -> None:
+        spark = batch.sparkSession
+        touched = batch.select("harvest_seq").distinct().cache()
+        t = TableSet(spark, landed_root)
+
+        def only(df: DataFrame) -> DataFrame:
+            return df.join(touched, "harvest_seq", "left_semi")
+
+        req, ch, pl, vi, co = (only(t.harvest_requests), only(t.channel_responses), only(t.playlist_item_responses),
+                               only(t.video_responses), only(t.comment_thread_responses))
+        done = complete_harvests(req, pl, vi, co)
+        stored = lake.read("lake_harvests").select("harvest_seq")
+        ready = done.join(stored, "harvest_seq", "left_anti")
+
+        def ready_only(df: DataFrame) -> DataFrame:
+            return df.join(ready, "harvest_seq", "left_semi")
+
+        docs = harvest_documents(ready_only(req), ready_only(ch), ready_only(pl), ready_only(vi), ready_only(co))
+        lake.write("lake_harvests", docs, key="harvest_seq")
+        touched.unpersist()
+
+    return fold
+
+
+def stream_harvest_to_lake(spark: SparkSession, landed_root: str, lake: TableStore, work_dir: str) -> DataFrame:
+    """Each micro-batch of landed files names the harvests it touched; finished ones become documents."""
+    from vidlake.sources.schemas import LANDING_KINDS
+
+    streams = [
+        spark.readStream.schema(schema).parquet(stream_path(landed_root, name)).select("harvest_seq")
+        for name, schema in LANDING_KINDS.values()
+    ]
+    touched = streams[0]
+    for s in streams[1:]:
+        touched = touched.unionByName(s)
+    query = (
+        touched.writeStream.foreachBatch(fold_harvests(landed_root, lake))
+        .option("checkpointLocation", f"{work_dir}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return lake.read("lake_harvests")
+
+
+def run_stream_harvest_to_lake(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the landed responses under ``root`` into a fresh lake; returns the stored documents."""
+    work = new_scratch_dir(spark, "stream-harvest")
+    lake = TableStore(spark, f"{work}/lake")
+    return stream_harvest_to_lake(spark, root, lake, work)
