@@ -76,3 +76,17 @@ def test_stream_counts_equal_batch(spark, sf_small):
     ids = sc._items(ok).where(F.col("comment_id").isNotNull()).groupBy("video_id").agg(F.count_distinct("comment_id").alias("n"))
     want_ids = {r.video_id: r.n for r in ids.collect()}
     assert got == {v: (want_ids.get(v, 0), p) for v, p in want_pages.items()}
+
+
+def test_stream_harvest_equals_batch_harvest(spark, data_dir):
+    import os
+
+    from vidlake.streaming import harvest as sh
+
+    root = os.path.join(data_dir, "sf0.001")
+    streamed = sorted(spark_rows(sh.run_stream_harvest_to_lake(spark, root)), key=repr)
+    t = TableSet(spark, root)
+    batch = ingest.harvest_documents(
+        t.harvest_requests, t.channel_responses, t.playlist_item_responses, t.video_responses, t.comment_thread_responses
+    )
+    assert streamed == sorted(spark_rows(batch), key=repr)
