@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from conftest import duckdb_rows, normalise, spark_rows
 
-from vidlake.plans import analytics, lake, landing
+from vidlake.plans import analytics, lake, landing, migrate
 from vidlake.sources.tables import TableSet
 
 CASES = [
@@ -24,6 +24,16 @@ CASES = [
     ("channel_growth", lake.run_channel_growth, lake.CHANNEL_GROWTH_SQL),
     ("dedupe_landed_pages", landing.run_dedupe_landed_pages, landing.DEDUPE_LANDED_PAGES_SQL),
     ("landing_error_summary", landing.run_landing_error_summary, landing.LANDING_ERROR_SUMMARY_SQL),
+    ("late_landed_responses", landing.run_late_landed_responses, landing.LATE_LANDED_RESPONSES_SQL),
+    ("monthly_uploads_per_channel", analytics.run_monthly_uploads_per_channel, analytics.MONTHLY_UPLOADS_PER_CHANNEL_SQL),
+    ("comment_activity_by_day", analytics.run_comment_activity_by_day, analytics.COMMENT_ACTIVITY_BY_DAY_SQL),
+    ("first_comment_delay", analytics.run_first_comment_delay, analytics.FIRST_COMMENT_DELAY_SQL),
+    ("publish_hour_profile", analytics.run_publish_hour_profile, analytics.PUBLISH_HOUR_PROFILE_SQL),
+    ("top_commenters", analytics.run_top_commenters, analytics.TOP_COMMENTERS_SQL),
+    ("migrate_channels", migrate.run_migrate_channels, migrate.MIGRATE_CHANNELS_SQL),
+    ("migrate_videos", migrate.run_migrate_videos, migrate.MIGRATE_VIDEOS_SQL),
+    ("migrate_comments", migrate.run_migrate_comments, migrate.MIGRATE_COMMENTS_SQL),
+    ("migrate_playlists", migrate.run_migrate_playlists, migrate.MIGRATE_PLAYLISTS_SQL),
 ]
 
 

@@ -499,3 +499,55 @@ SELECT channel_id, rank, author, comments FROM (
     GROUP BY c.channel_id, m.comment_author))
 WHERE rank <= 5
 """
+
+MONTHLY_UPLOADS_PER_CHANNEL_SQL = """
+SELECT c.channel_id, strftime(TRY_CAST(substr(v.published_at, 1, 10) AS DATE), '%Y-%m') AS month, count(*) AS videos
+FROM videos v JOIN channels c ON v.playlist_id = c.playlist_id
+WHERE regexp_matches(substr(v.published_at, 1, 10), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+  AND TRY_CAST(substr(v.published_at, 1, 10) AS DATE) IS NOT NULL
+GROUP BY 1, 2
+"""
+
+COMMENT_ACTIVITY_BY_DAY_SQL = """
+SELECT video_id, TRY_CAST(substr(comment_published_date, 1, 10) AS DATE) AS day, count(*) AS comments,
+       count(DISTINCT CASE WHEN comment_author <> '' THEN comment_author END) AS authors
+FROM comments
+WHERE video_id IS NOT NULL
+  AND regexp_matches(substr(comment_published_date, 1, 10), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+  AND TRY_CAST(substr(comment_published_date, 1, 10) AS DATE) IS NOT NULL
+GROUP BY 1, 2
+"""
+
+FIRST_COMMENT_DELAY_SQL = """
+WITH p AS (
+  SELECT video_id, TRY_CAST(replace(replace(published_at, 'T', ' '), 'Z', '') AS TIMESTAMP) AS t FROM videos
+  WHERE regexp_matches(published_at, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$')),
+c AS (
+  SELECT video_id, min(TRY_CAST(replace(replace(comment_published_date, 'T', ' '), 'Z', '') AS TIMESTAMP)) AS t FROM comments
+  WHERE regexp_matches(comment_published_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$')
+  GROUP BY video_id)
+SELECT p.video_id, c.t AS first_comment_at, epoch(c.t) - epoch(p.t) AS delay_seconds
+FROM p JOIN c ON p.video_id = c.video_id
+WHERE p.t IS NOT NULL AND c.t IS NOT NULL
+"""
+
+PUBLISH_HOUR_PROFILE_SQL = """
+WITH t AS (
+  SELECT TRY_CAST(replace(replace(published_at, 'T', ' '), 'Z', '') AS TIMESTAMP) AS ts FROM videos
+  WHERE regexp_matches(published_at, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$'))
+SELECT CAST(isodow(ts) AS INTEGER) AS weekday, CAST(hour(ts) AS INTEGER) AS hour, count(*) AS videos
+FROM t WHERE ts IS NOT NULL GROUP BY 1, 2
+"""
+
+TOP_COMMENTERS_SQL = """
+WITH a AS (
+  SELECT comment_author AS author, count(*) AS comments, count(DISTINCT video_id) AS videos
+  FROM comments WHERE comment_author IS NOT NULL AND comment_author <> '' GROUP BY 1),
+r AS (SELECT *, row_number() OVER (ORDER BY comments DESC, author) AS rank FROM a),
+ch AS (
+  SELECT m.comment_author AS author, count(DISTINCT c.channel_id) AS channels
+  FROM comments m JOIN videos v ON m.video_id = v.video_id JOIN channels c ON v.playlist_id = c.playlist_id
+  GROUP BY 1)
+SELECT r.author, CAST(r.rank AS INTEGER) AS rank, r.comments, r.videos, coalesce(ch.channels, 0) AS channels
+FROM r LEFT JOIN ch ON r.author = ch.author WHERE r.rank <= 100
+"""

@@ -110,3 +110,14 @@ LANDING_ERROR_SUMMARY_SQL = (
     )
     + ") GROUP BY kind, error, day"
 )
+
+LATE_LANDED_RESPONSES_SQL = (
+    "SELECT kind, r.harvest_seq, request_id, page_no, "
+    "CAST(floor((epoch_us(fetched_at) - epoch_us(q.requested_at)) / 1000000) AS BIGINT) AS lateness_seconds FROM ("
+    + " UNION ".join(
+        f"SELECT DISTINCT '{kind}' AS kind, harvest_seq, request_id, page_no, fetched_at FROM {name}"
+        for kind, (name, _) in LANDING_KINDS.items()
+    )
+    + ") r JOIN harvest_requests q ON r.harvest_seq = q.harvest_seq "
+    "WHERE epoch_us(fetched_at) - epoch_us(q.requested_at) > 3600000000"
+)

@@ -253,3 +253,51 @@ def run_upsert_latest_channel_stats(spark: SparkSession, root: str) -> DataFrame
 def run_upsert_latest_video_stats(spark: SparkSession, root: str) -> DataFrame:
     return upsert_latest_video_stats(scratch_warehouse(spark, root), TableSet(spark, root).lake_harvests)
 
+
+
+# ---- expected-result SQL (DuckDB dialect): the rows each insert-only load appends ---------------
+MIGRATE_CHANNELS_SQL = """
+WITH d AS (
+  SELECT harvest_seq, channel AS c,
+         row_number() OVER (PARTITION BY channel.Channel_Id ORDER BY harvest_seq) AS rn
+  FROM lake_harvests WHERE channel.Channel_Id IS NOT NULL)
+SELECT c.Channel_Id AS channel_id, c.Channel_Name AS channel_name,
+       CAST(c.Subscribers_Count AS BIGINT) AS subscribers, CAST(c.Views AS BIGINT) AS views,
+       c.Channel_Description AS description, CAST(c.Total_Videos AS BIGINT) AS total_videos,
+       c.channel_Playlist_Id AS playlist_id
+FROM d WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM channels x WHERE x.channel_id = d.c.Channel_Id)
+"""
+
+MIGRATE_VIDEOS_SQL = """
+WITH e AS (
+  SELECT harvest_seq, channel.channel_Playlist_Id AS playlist_id,
+         unnest(videos) AS v, unnest(range(len(videos))) AS pos
+  FROM lake_harvests),
+f AS (
+  SELECT *, row_number() OVER (PARTITION BY v.Video_Id ORDER BY harvest_seq, pos) AS rn
+  FROM e WHERE v.Video_Id IS NOT NULL)
+SELECT v.Video_Id AS video_id, playlist_id, v.Video_Name AS video_name, v.Video_Description AS video_description,
+       v.Video_Statistics AS video_statistics, CAST(v.Comment_Count AS BIGINT) AS comment_count,
+       CAST(v.View_Count AS BIGINT) AS view_count, CAST(v.Like_Count AS BIGINT) AS like_count,
+       CAST(v.Favorite_Count AS BIGINT) AS favorite_count, v.Published_At AS published_at, v.Duration AS duration,
+       v.Total_Time AS duration_seconds, v.Thumbnail AS thumbnail, v.Caption_Status AS caption_status
+FROM f WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM videos x WHERE x.video_id = f.v.Video_Id)
+"""
+
+MIGRATE_COMMENTS_SQL = """
+WITH e AS (
+  SELECT harvest_seq, unnest(videos) AS v, unnest(range(len(videos))) AS vpos FROM lake_harvests),
+c AS (
+  SELECT harvest_seq, vpos, unnest(v.comments) AS c, unnest(range(len(v.comments))) AS cpos FROM e),
+f AS (
+  SELECT *, row_number() OVER (PARTITION BY c.Comment_Id ORDER BY harvest_seq, vpos, cpos) AS rn
+  FROM c WHERE c.Comment_Id IS NOT NULL)
+SELECT c.Comment_Id AS comment_id, c.Video_ID AS video_id, c.Comment_Text AS comment_text,
+       c.Comment_Author AS comment_author, c.Comment_PublishedAt AS comment_published_date
+FROM f WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM comments x WHERE x.comment_id = f.c.Comment_Id)
+"""
+
+MIGRATE_PLAYLISTS_SQL = """
+SELECT DISTINCT playlist_id, channel_id FROM channels c
+WHERE playlist_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM playlists p WHERE p.playlist_id = c.playlist_id)
+"""
