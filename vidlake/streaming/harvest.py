@@ -93,13 +93,17 @@ def fold_harvests(landed_root: str, lake: TableStore):
                                only(t.video_responses), only(t.comment_thread_responses))
         done = complete_harvests(req, pl, vi, co)
         stored = lake.read("lake_harvests").select("harvest_seq")
-        ready = done.join(stored, "harvest_seq", "left_anti")
+        # The finished, unstored harvests of this batch: one small column, materialised once
+        # because every input of the document build is restricted to it.
+        ready = done.join(stored, "harvest_seq", "left_anti").cache()
+        ready.count()
 
         def ready_only(df: DataFrame) -> DataFrame:
             return df.join(ready, "harvest_seq", "left_semi")
 
         docs = harvest_documents(ready_only(req), ready_only(ch), ready_only(pl), ready_only(vi), ready_only(co))
         lake.write("lake_harvests", docs, key="harvest_seq")
+        ready.unpersist()
         touched.unpersist()
 
     return fold
