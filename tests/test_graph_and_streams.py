@@ -53,6 +53,49 @@ def test_components_cover_every_channel(spark, sf_small):
     assert bad.count() == 0
 
 
+def _similar_brute_force(channels, videos, comments, k=10):
+    playlist_channel = {p: c for c, p in channels if c is not None}
+    video_channel = {v: playlist_channel[p] for v, p in videos if p in playlist_channel}
+    audience = {}
+    for video, author in comments:
+        if author and video in video_channel:
+            audience.setdefault(video_channel[video], set()).add(author)
+    out = set()
+    for a in audience:
+        shared = sorted(((len(audience[a] & audience[b]), b) for b in audience if b != a), key=lambda x: (-x[0], x[1]))
+        shared = [(n, b) for n, b in shared if n > 0][:k]
+        out |= {(a, rank, b, n) for rank, (n, b) in enumerate(shared, start=1)}
+    return out
+
+
+def test_similar_channels_brute_force_across_block_layouts(spark):
+    # made-up channels, uploads playlists, videos and comment authors for the test
+    channels = [(f"C{i:02d}", f"P{i:02d}") for i in range(14)] + [(None, "PX"), ("C00", "P00")]
+    videos = [(f"V{i:02d}{j}", f"P{i:02d}") for i in range(14) for j in range(2)] + [("VX", "PX"), ("VQ", "P99")]
+    comments = [("V00" + str(j % 2), "@hot") for j in range(3)]
+    comments += [(f"V{i:02d}{i % 2}", "@hot") for i in range(14)]
+    comments += [(f"V{i:02d}0", f"@a{i % 4}") for i in range(14)]
+    comments += [(f"V{i:02d}1", f"@b{i // 3}") for i in range(14)]
+    comments += [("V010", "@A0"), ("V020", None), ("V030", ""), ("VX", "@hot"), ("VQ", "@a0"), ("V050", "@solo")]
+    ch = spark.createDataFrame(channels, "channel_id string, playlist_id string")
+    vi = spark.createDataFrame(videos, "video_id string, playlist_id string")
+    co = spark.createDataFrame(comments, "video_id string, comment_author string")
+    want = _similar_brute_force(channels, videos, comments)
+    for per_block, rows_per_block in [(2048, 2_000_000), (3, 7), (5, 1000), (1, 2)]:
+        got = audience.similar_channels_by_audience(ch, vi, co, channels_per_block=per_block, rows_per_block=rows_per_block)
+        assert {tuple(r) for r in got.collect()} == want, (per_block, rows_per_block)
+    shared = {(a, b): n for a, _, b, n in want}
+    assert all(shared.get((b, a), n) == n for (a, b), n in shared.items())
+
+
+def test_similar_channels_schema(spark, sf_small):
+    out = audience.run_similar_channels_by_audience(spark, sf_small)
+    assert [(f.name, f.dataType.simpleString()) for f in out.schema.fields] == [
+        ("channel_id", "string"), ("rank", "int"), ("other_channel_id", "string"), ("shared_authors", "bigint")
+    ]
+    assert out.groupBy("channel_id", "rank").count().where("count > 1").count() == 0
+
+
 def _batch_first_sightings(pages):
     items = sc._items(ingest.distinct_pages(pages)).where(F.col("comment_id").isNotNull())
     from vidlake.operators.keys import first_wins

@@ -57,3 +57,12 @@ def test_migration_reads_no_comment_leaves(spark, sf_small):
 
     plan = _plan(migrate.new_videos(TableSet(spark, sf_small).lake_harvests, TableSet(spark, sf_small).videos))
     assert "Comment_Text" not in plan
+
+
+def test_shared_audience_is_a_blocked_product_not_an_author_self_join(spark, sf_small):
+    from vidlake.plans import audience
+
+    plan = _plan(audience.run_similar_channels_by_audience(spark, sf_small))
+    assert "FlatMapGroupsInPandas" in plan and "WindowGroupLimit" in plan
+    assert not [b for b in BANNED if b in plan]
+    assert "comment_text" not in plan

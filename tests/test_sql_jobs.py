@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from conftest import duckdb_rows, normalise, spark_rows
 
-from vidlake.plans import analytics, lake, landing, migrate
+from vidlake.plans import analytics, audience, lake, landing, migrate
 from vidlake.sources.tables import TableSet
 
 CASES = [
@@ -34,6 +34,7 @@ CASES = [
     ("migrate_videos", migrate.run_migrate_videos, migrate.MIGRATE_VIDEOS_SQL),
     ("migrate_comments", migrate.run_migrate_comments, migrate.MIGRATE_COMMENTS_SQL),
     ("migrate_playlists", migrate.run_migrate_playlists, migrate.MIGRATE_PLAYLISTS_SQL),
+    ("similar_channels_by_audience", audience.run_similar_channels_by_audience, audience.SIMILAR_CHANNELS_BY_AUDIENCE_SQL),
 ]
 
 

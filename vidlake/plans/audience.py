@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vidlake.operators.cooccurrence import block_counts, shared_member_counts
 from vidlake.operators.graph import bipartite_pagerank, connected_components
+from vidlake.operators.topk import top_k_per_group
 from vidlake.plans.analytics import video_channel
 from vidlake.sources.tables import TableSet
 
@@ -36,6 +38,60 @@ def channel_rank_by_shared_audience(channels: DataFrame, videos: DataFrame, comm
     return scores.select(F.col("node").alias("channel_id"), "score")
 
 
+def similar_channels_by_audience(
+    channels: DataFrame,
+    videos: DataFrame,
+    comments: DataFrame,
+    k: int = 10,
+    channels_per_block: int = 2048,
+    rows_per_block: int = 2_000_000,
+) -> DataFrame:
+    """For each channel, the k other channels sharing the most distinct comment authors with it.
+
+    Shared-author counts are the exact entries of the author-by-channel incidence product,
+    computed block-wise (see ``vidlake.operators.cooccurrence``) so that an author active on
+    many channels never expands into a list of channel pairs. Ties go to the smaller channel id.
+    The block counts come from the channel table and the comment row count (a bound on the
+    distinct author-channel rows that Parquet answers from its footers).
+    """
+    item_blocks, member_blocks = block_counts(
+        channels.select("channel_id").distinct().count(), comments.count(), channels_per_block, rows_per_block
+    )
+    edges = audience_edges(channels, videos, comments).where(F.col("node").isNotNull())
+    shared = shared_member_counts(edges, "hub", "node", item_blocks, member_blocks)
+    ranked = top_k_per_group(shared, "item", [F.col("shared").desc(), F.col("other_item").asc()], k)
+    return ranked.select(
+        F.col("item").alias("channel_id"),
+        F.col("rank").cast("int").alias("rank"),
+        F.col("other_item").alias("other_channel_id"),
+        F.col("shared").cast("long").alias("shared_authors"),
+    )
+
+
+# Expected result: shared distinct authors per channel pair, ten best per channel.
+SIMILAR_CHANNELS_BY_AUDIENCE_SQL = """
+WITH audience AS (
+  SELECT DISTINCT ch.channel_id, c.comment_author AS author
+  FROM comments c JOIN videos v ON c.video_id = v.video_id JOIN channels ch ON v.playlist_id = ch.playlist_id
+  WHERE c.comment_author IS NOT NULL AND c.comment_author <> ''
+), shared AS (
+  SELECT a.channel_id, b.channel_id AS other_channel_id, COUNT(*) AS shared_authors
+  FROM audience a JOIN audience b ON a.author = b.author AND a.channel_id <> b.channel_id
+  GROUP BY a.channel_id, b.channel_id
+), ranked AS (
+  SELECT channel_id, CAST(ROW_NUMBER() OVER (PARTITION BY channel_id ORDER BY shared_authors DESC, other_channel_id) AS INT) AS rank,
+         other_channel_id, shared_authors
+  FROM shared
+)
+SELECT channel_id, rank, other_channel_id, shared_authors FROM ranked WHERE rank <= 10
+"""
+
+
+def run_similar_channels_by_audience(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSet(spark, root)
+    return similar_channels_by_audience(t.channels, t.videos, t.comments)
+
+
 def run_commenter_channel_components(spark: SparkSession, root: str) -> DataFrame:
     t = TableSet(spark, root)
     return commenter_channel_components(t.channels, t.videos, t.comments)
