@@ -22,6 +22,12 @@ def test_components_brute_force(spark):
     assert got == {"A": "A", "B": "A", "C": "A", "D": "D", "E": "D", "F": "F", "G": "G"}
 
 
+def test_a_chain_of_channels_longer_than_two_hundred_is_one_component(spark):
+    edges = spark.createDataFrame([(f"@{i}", f"c{j:03d}") for i in range(230) for j in (i, i + 1)], "hub string, node string")
+    labels = {r.label for r in connected_components(edges.select("node"), edges).collect()}
+    assert labels == {"c000"}
+
+
 def test_pagerank_matches_dense_power_iteration(spark):
     edges = spark.createDataFrame(EDGES, "hub string, node string")
     got = {r.node: r.score for r in bipartite_pagerank(edges).collect()}

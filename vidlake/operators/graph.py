@@ -13,30 +13,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vidlake.session import scratch_root
+
 CHECKPOINT_EVERY = 5
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 200) -> DataFrame:
-    """Smallest node id of each node's component, linking nodes through shared ``hub`` values.
+def link_components(links: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``links`` (a, b), component being its smallest linked node.
 
-    ``nodes``: (node).  ``edges``: (hub, node).  Min-label propagation alternates
-    hub <- min(label of its nodes) and node <- min(label of its hubs) until no label moves.
+    Alternates two edge rewrites until the edge set stands still: every node passes its
+    smallest neighbour to its larger neighbours, then to its smaller ones.  Both keep the
+    components and shorten paths, so a chain of n nodes needs about log n rounds.  The loop has
+    no round limit.  Nodes without a link to another node are absent.
     """
-    labels = nodes.select("node", F.col("node").alias("label")).distinct()
-    e = edges.select("hub", "node").distinct().cache()
-    for i in range(max_iter):
-        hub_label = e.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hl"))
-        proposed = e.join(hub_label, "hub").groupBy("node").agg(F.min("hl").alias("pl"))
-        updated = labels.join(proposed, "node", "left").select(
-            "node", F.least("label", F.coalesce("pl", "label")).alias("label"), (F.col("pl") < F.col("label")).alias("_moved")
-        )
-        updated = updated.checkpoint() if i % CHECKPOINT_EVERY == 0 else updated.cache()
-        moved = updated.where("_moved").limit(1).count()
-        labels = updated.select("node", "label")
-        if moved == 0:
+    scratch_root(links.sparkSession)
+    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    mark = None
+    while True:
+        now = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if now == mark or now[0] == 0:
             break
-    e.unpersist()
-    return labels
+        mark = now
+        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        low = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        larger = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        low = larger.groupBy("a").agg(F.min("b").alias("m"))
+        smaller = larger.join(low, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
+        edges = smaller.where("a <> b").distinct().checkpoint()
+    # Every edge now leads from a node to the smallest node of its component.
+    roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """(node, label): smallest node id of each node's component, linking nodes through shared ``hub`` values.
+
+    ``nodes``: (node).  ``edges``: (hub, node).  Each hub links its nodes to its smallest one.
+    """
+    low = edges.groupBy("hub").agg(F.min("node").alias("b"))
+    found = link_components(edges.join(low, "hub").select(F.col("node").alias("a"), "b"))
+    return (
+        nodes.select("node")
+        .distinct()
+        .join(found, "node", "left")
+        .select("node", F.coalesce("component", "node").alias("label"))
+    )
 
 
 def bipartite_pagerank(
