@@ -7,8 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidlake.llm import mixing, near_duplicates, packing, quality_rules, substring_dedup
+from vidlake.llm import (
+    cotraining,
+    language_id,
+    mixing,
+    near_duplicates,
+    packing,
+    quality_rules,
+    substring_dedup,
+    token_counts,
+    token_store,
+    vector_search,
+)
 from vidlake.llm.words import words
+from vidlake.session import new_scratch_dir
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -20,6 +32,40 @@ def word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def run_cotrained_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labelled ones."""
+    return cotraining.score_quality(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet"))
+
+
+def run_token_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents' ids to a new store and look every document up again by its key."""
+    docs, place = documents(spark, tables_dir), new_scratch_dir(spark, "tokens")
+    token_store.write_tokens(docs, place, word_tokenizer(), end_id=2)
+    found = token_store.read_tokens(spark, place, docs.select("doc_id"))
+    return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def run_vector_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth vector with all others."""
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    return vector_search.top_inner_products(vectors, F.col("vec_id") % 20 == 0, k=20, scale=64)
+
+
+def run_language_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document; a quarter of them is held out from learning."""
+    docs = documents(spark, tables_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = language_id.train_languages(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language_id.predict_language(model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def run_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words and unigram tokens of every document."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_counts.count_tokens(documents(spark, tables_dir), model)
+
+
 def run_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures and verdict of every document under the production rules."""
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
