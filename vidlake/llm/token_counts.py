@@ -17,6 +17,7 @@ from math import log
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vidlake.llm.tokens import WordMemory
 from vidlake.llm.words import map_rows, utf8
 
 MOST_NODES = 500_000
@@ -42,25 +43,18 @@ class WordTrie:
 
     def __init__(self, scores: dict[str, float]) -> None:
         self.scores = scores
-        self.longest = max(map(len, scores), default=1)
         self.byte = min(scores.values(), default=0.0) - 1
-        self.clear()
-
-    def clear(self) -> None:
+        self.reach: dict[str, int] = {}  # last two letters -> longest piece that ends in them
+        for piece in scores:
+            self.reach[piece[-2:]] = max(self.reach.get(piece[-2:], 0), len(piece))
         self.root: dict = {}
         self.nodes = 0
-        self.counts: dict[bytes, int] = {}
-
-    def count(self, word: bytes) -> int:
-        found = self.counts.get(word)
-        if found is None:
-            if self.nodes >= MOST_NODES:
-                self.clear()
-            found = self.counts[word] = self._insert(WORD_START + word.decode())
-        return found
+        self.counts = WordMemory(lambda word: self._insert(WORD_START + word.decode()))
 
     def _insert(self, word: str) -> int:
         """Walk down the trie, scoring the prefixes that no earlier word had: (score, -tokens)."""
+        if self.nodes >= MOST_NODES:
+            self.root, self.nodes = {}, 0
         children, path = self.root, [(0.0, 0)]
         for end, letter in enumerate(word, start=1):
             node = children.get(letter)
@@ -68,7 +62,8 @@ class WordTrie:
                 score, tokens = path[-1]
                 size = len(letter.encode())
                 best = (score + size * self.byte, tokens - size)
-                for start in range(max(0, end - self.longest), end):
+                longest = self.reach.get(word[max(0, end - 2) : end], 1)
+                for start in range(max(0, end - longest), end):
                     piece = self.scores.get(word[start:end])
                     if piece is not None:
                         score, tokens = path[start]
@@ -95,6 +90,6 @@ def count_tokens(docs: DataFrame, model: str, key: str = "doc_id", text: str = "
         trie = _trie(model)
         for doc, content in rows:
             found = content.split()
-            yield doc, len(found), sum(map(trie.count, found))
+            yield doc, len(found), sum(map(trie.counts.__getitem__, found))
 
     return map_rows(docs.select(F.col(key), utf8(text)), count, f"{key} long, n_words long, n_tokens long")

@@ -1,39 +1,77 @@
 """Token ids of whole texts from a public tokenizer file, as little-endian unsigned 32-bit numbers.
 
 The word-level tokenizers used here never join what white space parts, so a text's ids are its
-words' ids in order.  Each Python process remembers the ids of the words it met, which makes
+words' ids in order.  Each Python process remembers what it found for the words it met, which makes
 frequent words one dictionary look-up.
 """
 
 from __future__ import annotations
 
+from array import array
+from collections.abc import Callable
 from functools import cache
+from typing import Any
 
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 700_000
 
 
-class WordIds(dict):
-    """UTF-8 word -> bytes of its ids, filled on demand and emptied when full."""
+class WordMemory(dict):
+    """Word -> ``find(word)``, for at least the latest ``REMEMBERED_WORDS`` different words.
 
-    def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
+    A full memory becomes the old one, from which words come back as they are met again.
+    """
 
-        self._encode = Tokenizer.from_file(path).encode
+    def __init__(self, find: Callable[[bytes], Any]) -> None:
+        self.find, self.old = find, {}
 
-    def __missing__(self, word: bytes) -> bytes:
+    def __missing__(self, word: bytes) -> Any:
         if len(self) >= REMEMBERED_WORDS:
+            self.old = dict(self)
             self.clear()
-        ids = self._encode(word.decode(), add_special_tokens=False).ids
-        found = self[word] = b"".join(i.to_bytes(4, "little") for i in ids)
+        found = self.old.get(word)
+        if found is None:
+            found = self.find(word)
+        self[word] = found
         return found
 
 
+class WordEncoder:
+    """Ids of one word.
+
+    Most words are ASCII letters, maybe with closing punctuation.  Where the tokenizer lower-cases letters and parts
+    them from punctuation, its vocabulary model alone gives the same ids for such words, several times faster.  A few
+    words tried at the start tell whether it does.
+    """
+
+    def __init__(self, path: str) -> None:
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.split = self.tokenizer.model.tokenize
+        self.plain = all(self.by_model(w) == self.whole(w) for w in (b"a", b"The", b"ISN", b"re", b"Internationalization", b"zqxj"))
+        self.parts = self.plain and all(self.by_model(w) + self.whole(p) == self.whole(w + p) for w in (b"The", b"s") for p in (b",", b".", b"!!", b"?.", b";:"))
+
+    def whole(self, word: bytes) -> bytes:
+        return array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
+
+    def by_model(self, word: bytes) -> bytes:
+        return array("I", [token.id for token in self.split(word.lower().decode())]).tobytes()
+
+    def __call__(self, word: bytes) -> bytes:
+        if self.plain and word.isalpha():
+            return self.by_model(word)
+        letters = word.rstrip(b",.!?;:")
+        if self.parts and letters.isalpha() and letters != word:
+            return self.by_model(letters) + self.whole(word[len(letters) :])
+        return self.whole(word)
+
+
 @cache
-def word_ids(path: str) -> WordIds:
-    """This process's ``WordIds`` for the tokenizer file."""
-    return WordIds(path)
+def word_ids(path: str) -> WordMemory:
+    """This process's memory of words' ids under the tokenizer file."""
+    return WordMemory(WordEncoder(path))
 
 
-def encode(text: bytes, ids: WordIds, end_id: int) -> bytes:
+def encode(text: bytes, ids: WordMemory, end_id: int) -> bytes:
     """Ids of the whole text and ``end_id``."""
     return b"".join(map(ids.__getitem__, text.split())) + end_id.to_bytes(4, "little")
