@@ -60,17 +60,18 @@ def test_empty_table_and_repeated_rows(spark):
     assert find_near_duplicates(df.limit(0)).collect() == []
 
 
-def test_linked_sets_always_share_a_key():
+@pytest.mark.parametrize("percent", [80, 90])
+def test_linked_sets_always_share_a_key(percent):
     r = np.random.default_rng(3)
     for _ in range(400):
         n = int(r.integers(10, 700))
         base = np.unique(r.integers(0, 2**63, n, dtype=np.uint64))
-        apart = int(2 * len(base) / 19)
+        apart = int(2 * len(base) * (100 - percent) / (100 + percent))
         drop = int(r.integers(0, apart + 1))
         other = np.unique(np.concatenate([base[drop:], r.integers(0, 2**63, min(drop, apart - drop), dtype=np.uint64)]))
         same = len(np.intersect1d(base, other))
-        if 100 * same >= 90 * (len(base) + len(other) - same):
-            assert len(np.intersect1d(join_keys(base, 90), join_keys(other, 90)))
+        if 100 * same >= percent * (len(base) + len(other) - same):
+            assert len(np.intersect1d(join_keys(base, percent), join_keys(other, percent)))
 
 
 def test_shingles_fold_only_ascii_letters():

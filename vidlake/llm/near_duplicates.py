@@ -7,8 +7,8 @@ documents link when their Jaccard similarity is at least ``percent`` / 100.
 A shingle in one set only changes one block, so the number of differing blocks never exceeds
 the symmetric difference.  Linked sets of a size band differ in at most d shingles, so with
 K = d + 1 at least one block is equal.  Joining on (band, block, value) therefore misses no link.
-Blocks with fewer than two shingles say little; they join only together with a block
-of a second, independent sketch, which is again certain to exist for a linked pair.
+Blocks with hardly a shingle say little and don't join.  Instead there are m further blocks: if only weak blocks of
+a linked pair are equal, both sets have more than m of them, and such rare sets go on to a second sketch.
 
 **Verification.**  Equal blocks lead each set to the smallest one that shares the block, never
 to all pairs.  The connected groups of these leads hold every link.  Small groups share tasks,
@@ -18,7 +18,7 @@ large ones are cut into tiles of bounded size, and each task counts exact inters
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import floor, log
+from math import ceil, exp, floor, log, sqrt
 
 import numpy as np
 import pandas as pd
@@ -32,6 +32,7 @@ from vidlake.session import new_scratch_dir
 #: Shingles that one verification task compares at most, but for a single larger set.
 TASK_SHINGLES = 2_000_000
 _REMEMBERED_SETS = 200_000
+_SKETCHES = 6
 
 
 def shingles(text: bytes, size: int) -> np.ndarray:
@@ -83,33 +84,47 @@ def join_keys(found: np.ndarray, percent: int) -> np.ndarray:
         smaller = ratio ** (band + 1) * (1 + 1e-6)
         # |A| + |B| bounds the difference of linked sets: (1 - J) / (1 + J) of it at most.
         apart = floor((smaller + smaller * ratio) * (100 - percent) / (100 + percent) + 1e-6)
-        values, held = _blocks(mix(found), apart + 1)
-        place = np.arange(apart + 1, dtype=np.uint64)
-        first = _salted(values + mix(place + np.uint64(1)), band + 1000)
-        keys.append(first[held > 1])
-        if (weak := first[held < 2]).size:
-            again, _ = _blocks(_salted(found, 7), apart + 1)
-            second = _salted(again + mix(place + np.uint64(1)), band + 5000)
-            keys.append(mix(weak[:, None] * np.uint64(3) + second[None, :]).ravel())
+        held_on_average = smaller / ratio / (apart + 1)
+        least = 2 if held_on_average >= 6 else 1
+        weak = (apart + 1) * exp(-held_on_average) * (1 + held_on_average * (least - 1))
+        spare = ceil(weak + 4 * sqrt(weak))
+        for sketch in range(_SKETCHES):
+            values, held = _blocks(_salted(found, sketch + 1), apart + 1 + spare)
+            values = _salted(values + mix(np.arange(1, len(values) + 1, dtype=np.uint64)), 100 * (band + 10) + sketch)
+            keys.append(values[held >= least])
+            if np.count_nonzero(held < least) <= spare:
+                break
+        else:
+            keys.append(values[held < least])
     return np.unique(np.concatenate(keys))
 
 
-def sketches(docs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
-    """(id, n, set_id, keys) of each document; a task gives the keys of equal sets only once."""
+def sketches(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
+    """(id, n, set_id) of each document; equal sets have equal ids."""
 
     def sketch(rows: Iterator[tuple]) -> Iterator[tuple]:
-        seen: set[int] = set()
         for doc, content in rows:
+            found = shingles(content, size)
+            yield doc, len(found), _digest(found)
+
+    return map_rows(docs.select(F.col(key), utf8(text)), sketch, "id long, n long, set_id long")
+
+
+def set_keys(docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
+    """(set_id, keys) of the documents' sets; a task gives equal sets only once."""
+
+    def give(rows: Iterator[tuple]) -> Iterator[tuple]:
+        seen: set[int] = set()
+        for (content,) in rows:
             found = shingles(content, size)
             digest = _digest(found)
-            new = digest is not None and digest not in seen
-            if new:
+            if digest is not None and digest not in seen:
                 if len(seen) >= _REMEMBERED_SETS:
                     seen.clear()
                 seen.add(digest)
-            yield doc, len(found), digest, join_keys(found, percent).view(np.int64) if new else None
+                yield digest, join_keys(found, percent).view(np.int64)
 
-    return map_rows(docs.select(F.col(key).alias("id"), utf8(text)), sketch, "id long, n long, set_id long, keys array<long>")
+    return map_rows(docs.select(utf8(text)), give, "set_id long, keys array<long>")
 
 
 def _grouped_links(percent: int):
@@ -179,7 +194,7 @@ def find_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     spark = docs.sparkSession
     docs = docs.where(F.col(key).isNotNull())
     place = new_scratch_dir(spark, "sketches")
-    sketches(docs, key, text, size, percent).write.parquet(place)
+    sketches(docs, key, text, size).write.parquet(place)
     sketch = spark.read.parquet(place)
     sets = sketch.where("set_id is not null").groupBy("set_id").agg(
         F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"), F.first("n").alias("n")
@@ -188,7 +203,8 @@ def find_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     # Each set points to the smallest one with an equal block; groups of these hold all links.
     so_far = Window.partitionBy("key").orderBy("set_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     in_block = F.min("set_id").over(so_far)
-    leads = sketch.select("set_id", F.explode("keys").alias("key")).select(F.col("set_id").alias("a"), in_block.alias("b"))
+    keys = set_keys(docs, text, size, percent).select("set_id", F.explode("keys").alias("key"))
+    leads = keys.select(F.col("set_id").alias("a"), in_block.alias("b"))
     groups = link_components(leads.where("a <> b")).withColumnRenamed("node", "set_id").withColumnRenamed("component", "cluster")
     near = groups.join(sets, "set_id")
     parts = near.groupBy("cluster").agg(F.ceil(F.sum("n") * 2 / TASK_SHINGLES).cast("int").alias("parts"))
