@@ -112,7 +112,8 @@ def measure(docs: DataFrame, text: str = "text", prefix: str = "") -> DataFrame:
         "n_repeat_words": _repeat_words(F.col(found)),
         "n_stop_words": F.size(F.filter(found, lambda w: w.isin([*STOP_WORDS, *map(str.capitalize, STOP_WORDS)]))),
     }
-    return split.select(*kept, *(v.cast("long").alias(prefix + k) for k, v in values.items()))
+    # As one generated row the measures are computed once, also where a filter on the verdict follows.
+    return split.select(*kept, F.inline(F.array(F.struct(*(v.cast("long").alias(prefix + k) for k, v in values.items())))))
 
 
 def failed(rules: tuple[Rule, ...], prefix: str = "") -> Column:
