@@ -30,6 +30,12 @@ def _run_comments(spark, pages):
     return [(r.video_id, r.position, r.comment_id) for r in rows.collect()], cuts
 
 
+def test_a_malformed_comment_behind_the_last_page_changes_nothing(spark):
+    # made-up landed pages; the page behind the last one holds a comment without an author
+    pages = [_page(1, "v", 0, [_comment("a")], next_token=None), _page(1, "v", 1, [_comment("y"), _comment("z", author=None)])]
+    assert _run_comments(spark, pages) == ([("v", 0, "a")], {})
+
+
 def test_comment_pages_end_at_last_page_and_ignore_copies(spark):
     # made-up landed pages for the test
     pages = [

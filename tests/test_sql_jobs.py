@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import pytest
 from conftest import duckdb_rows, normalise, spark_rows
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
+from vidlake.operators.topk import dense_rank_desc
 from vidlake.plans import analytics, audience, lake, landing, migrate
 from vidlake.sources.tables import TableSet
 
@@ -83,3 +86,16 @@ def test_word_counts_brute_force(spark):
         for w in set(ws):
             rows[w] = rows.get(w, 0) + 1
     assert got == {(w, occ[w], rows[w]) for w in occ}
+
+
+def test_sample_does_not_depend_on_partitions(spark, sf_small):
+    comments = TableSet(spark, sf_small).comments
+    one, other = (sorted(r.comment_id for r in analytics.sample_comments(c, 0.1).collect()) for c in (comments.coalesce(1), comments.repartition(7)))
+    assert one == other
+    assert 0.07 < len(one) / comments.count() < 0.13
+
+
+def test_ranks_of_many_distinct_values(spark):
+    ranked = dense_rank_desc(spark.range(1_000_000).select((F.col("id") * 7919 % 1_000_003).alias("v")), "v", partitions=16)
+    wrong = ranked.withColumn("own", F.dense_rank().over(Window.orderBy(F.desc("v")))).where("own <> rank")
+    assert wrong.count() == 0

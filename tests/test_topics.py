@@ -28,3 +28,13 @@ def test_held_out_perplexity_beats_uniform(spark, sf_small):
     nonempty = counts.where(F.size("tokens") > 0)
     perplexity = math.exp(-lda.logLikelihood(nonempty) / nonempty.select(F.size("tokens")).groupBy().sum().first()[0])
     assert perplexity < len(cv.vocabulary)
+
+
+def test_rare_words_get_a_topic_and_wordless_comments_none(spark):
+    # made-up comments; every word of the first occurs once
+    rows = [("rare", "zyx wvu tsr"), ("none", "!!! ..."), ("null", None), *((f"c{i}", "good video good song") for i in range(20))]
+    comments = spark.createDataFrame(rows, "comment_id string, comment_text string")
+    cv, lda = topics.fit_topics(comments, k=2)
+    topic = {r.comment_id: r.topic for r in topics.assign_topics(comments, cv, lda).collect()}
+    assert {"zyx", "wvu", "tsr"} <= set(cv.vocabulary)
+    assert topic["rare"] is not None and topic["none"] is None and topic["null"] is None

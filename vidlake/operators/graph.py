@@ -108,5 +108,7 @@ def bipartite_pagerank(
         state = nxt.drop("_prev")
         if change < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank still changes by {change} after {max_iter} steps")
     e.unpersist()
     return state.select("node", "score")

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vidlake.session import scratch_root
+
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first k rows in ``order`` (planned as TakeOrderedAndProject)."""
@@ -38,6 +40,9 @@ def dense_rank_desc(df: DataFrame, column: str, rank_col: str = "rank", partitio
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     values = df.where(F.col(column).isNotNull()).select(column).distinct()
     ordered = values.repartitionByRange(n, F.col(column).desc()).select(column, F.spark_partition_id().alias("_pid"))
+    # Both the counts and the ranks read this one copy; computed twice, its range borders could differ.
+    scratch_root(spark)
+    ordered = ordered.checkpoint()
     local = ordered.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(F.col(column).desc())))
     counts = sorted((r["_pid"], r["count"]) for r in local.groupBy("_pid").count().collect())
     offsets, running = [], 0

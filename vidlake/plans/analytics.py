@@ -293,8 +293,9 @@ def erase_author_from_lake(lake: DataFrame, author: str) -> DataFrame:
 
 
 def sample_comments(comments: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """An independent Bernoulli sample of comment rows; the same seed and input give the same rows."""
-    return comments.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Comments whose id and seed hash into the wanted fraction; files and partitions don't matter."""
+    share = F.pmod(F.xxhash64("comment_id", F.lit(seed)), F.lit(1_000_000_007)) / 1_000_000_007
+    return comments.where(share < fraction)
 
 
 # ---- runners --------------------------------------------------------------------------------------

@@ -175,7 +175,7 @@ def comment_page_plan(comment_responses: DataFrame) -> tuple[DataFrame, DataFram
         *vid,
         "page_no",
         F.when(F.col("page_no") < F.col("stop"), F.col("n"))
-        .when(F.col("page_no") == F.col("bad_at"), F.col("bad_pos") - 1)
+        .when((F.col("page_no") == F.col("bad_at")) & (F.col("bad_at") < F.col("end_at")), F.col("bad_pos") - 1)
         .otherwise(F.lit(0))
         .alias("keep"),
     )

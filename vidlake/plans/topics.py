@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
@@ -18,19 +19,22 @@ def comment_tokens(comments: DataFrame) -> DataFrame:
 
 
 def fit_topics(
-    comments: DataFrame, k: int = 8, vocab: int = 5000, min_df: float = 2.0, iterations: int = 20, seed: int = 5
+    comments: DataFrame, k: int = 8, vocab: int = 1 << 18, min_df: float = 1.0, iterations: int = 20, seed: int = 5
 ) -> tuple[CountVectorizerModel, LDAModel]:
     tokens = comment_tokens(comments)
     cv = CountVectorizer(inputCol="tokens", outputCol="counts", vocabSize=vocab, minDF=min_df).fit(tokens)
-    lda = LDA(k=k, maxIter=iterations, seed=seed, featuresCol="counts", optimizer="online").fit(cv.transform(tokens))
+    counts = cv.transform(tokens).where(F.size("tokens") > 0).select("counts").persist(StorageLevel.MEMORY_AND_DISK)
+    # Every iteration reads every comment; by default online LDA looks at a twentieth each time.
+    lda = LDA(k=k, maxIter=iterations, seed=seed, featuresCol="counts", optimizer="online", subsamplingRate=1.0).fit(counts)
+    counts.unpersist()
     return cv, lda
 
 
 def assign_topics(comments: DataFrame, cv: CountVectorizerModel, lda: LDAModel) -> DataFrame:
-    """Each comment with its most likely topic and that topic's weight."""
+    """Each comment with its most likely topic and that topic's weight; both null for a comment without words."""
     scored = lda.transform(cv.transform(comment_tokens(comments)))
     dist = vector_to_array("topicDistribution")
-    best = F.array_max(dist)
+    best = F.when(F.size("tokens") > 0, F.array_max(dist))
     return scored.select(
         "comment_id", (F.array_position(dist, best) - 1).cast("int").alias("topic"), best.alias("topic_weight")
     )
