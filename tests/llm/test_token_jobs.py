@@ -40,15 +40,16 @@ def test_every_id_lies_in_one_full_window(docs, monkeypatch):
     assert packing.pack_documents(docs.limit(0), BPE).collect() == []
 
 
-def test_store_gives_back_every_document(spark, docs):
+@pytest.mark.parametrize("end_id", [2, 70_000])  # ids of 16 and of 32 bits
+def test_store_gives_back_every_document(spark, docs, end_id):
     place = new_scratch_dir(spark, "store")
-    token_store.write_tokens(docs, place, BPE)
+    token_store.write_tokens(docs, place, BPE, end_id=end_id)
     asked = docs.select("doc_id").union(spark.range(10_000, 10_050).select("id"))
     got, before = {r.doc_id: r for r in token_store.read_tokens(spark, place, asked).collect()}, 0
     assert len(got) == len(TEXTS)
     for i, text in enumerate(TEXTS):
         r = got[3 * i - 50]
-        assert (r.start, bytes(r.ids)) == (before, encode((text or "").encode(), word_ids(BPE), 2))
+        assert (r.start, bytes(r.ids)) == (before, encode((text or "").encode(), word_ids(BPE), end_id))
         before += r.n_tokens
     empty = new_scratch_dir(spark, "store")
     token_store.write_tokens(docs.limit(0), empty, BPE)

@@ -1,8 +1,8 @@
 """Token ids in binary shards, with constant-time access by document key.
 
 A shard is two files.  ``<name>.ids`` holds the ids of its documents one behind the other, in key order, as
-little-endian unsigned 32-bit numbers, so a trainer can map it into memory.  ``<name>.index`` holds
-a minimal perfect hash of the shard's keys: it gives each key a slot of its own, where a fingerprint tells foreign
+little-endian unsigned numbers, so a trainer can map it into memory.  They have 16 bits where the tokenizer's ids fit,
+else 32.  ``<name>.index`` holds that width and a minimal perfect hash of the shard's keys: it gives each key a slot of its own, where a fingerprint tells foreign
 keys apart and the document's place in the payload is kept.
 
 Shards hold consecutive key ranges of bounded size.  Every attempt of a task writes files with new names, and
@@ -80,15 +80,15 @@ def _fingerprints(keys: np.ndarray) -> np.ndarray:
     return (_salted(keys, 1 << 20) >> np.uint64(32)).astype(np.uint32)
 
 
-def build_index(keys: list[int], tokens: list[int]) -> bytes:
-    """The index file for documents in payload order; rows of one key lie together."""
+def build_index(keys: list[int], tokens: list[int], width: str) -> bytes:
+    """The index file for documents in payload order; rows of one key lie together.  ``width`` is the ids' numpy type."""
     distinct, first, rows = np.unique(np.array(keys, np.int64).view(np.uint64), return_index=True, return_counts=True)
     table = PerfectHash.build(distinct)
     slots = table.slots(distinct)
     fingerprints, at, held = np.zeros(len(slots), np.uint32), np.zeros(len(slots), np.int64), np.zeros(len(slots), np.int64)
     fingerprints[slots], at[slots], held[slots] = _fingerprints(distinct), first, rows
     out = io.BytesIO()
-    np.savez(out, words=table.words, sizes=table.sizes, fingerprints=fingerprints, first=at, rows=held, ends=np.cumsum([0, *tokens]))
+    np.savez(out, words=table.words, sizes=table.sizes, fingerprints=fingerprints, first=at, rows=held, ends=np.cumsum([0, *tokens]), width=width)
     return out.getvalue()
 
 
@@ -100,17 +100,20 @@ class Shard:
         with files.open_input_file(f"{place}.index") as f, np.load(io.BytesIO(f.read())) as held:
             self.table = PerfectHash(held["words"], held["sizes"])
             self.fingerprints, self.first, self.rows, self.ends = (held[k] for k in ("fingerprints", "first", "rows", "ends"))
+            self.width = np.dtype(str(held["width"]))
         self.payload = files.open_input_file(f"{place}.ids")
 
     def read(self, keys: list[int]) -> Iterator[tuple[int, int, bytes]]:
-        """(key, tokens before it in the shard, ids) of the keys that the shard holds."""
+        """(key, tokens before it in the shard, ids) of the keys that the shard holds, ids as unsigned 32-bit numbers."""
+        size = self.width.itemsize
         wanted = np.array(keys, np.int64).view(np.uint64)
         slots = self.table.slots(wanted)
         known = (slots >= 0) & (self.fingerprints[slots] == _fingerprints(wanted))
         for i in np.flatnonzero(known).tolist():
             for row in range(self.first[slots[i]], self.first[slots[i]] + self.rows[slots[i]]):
                 start, end = int(self.ends[row]), int(self.ends[row + 1])
-                yield keys[i], start, self.payload.read_at(4 * (end - start), 4 * start)
+                own = self.payload.read_at(size * (end - start), size * start)
+                yield keys[i], start, np.frombuffer(own, self.width).astype("<u4").tobytes()
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, key: str = "doc_id", text: str = "text", end_id: int = 2) -> None:
@@ -122,6 +125,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, key: str = "doc_id"
 
     def shards(rows: Iterator[tuple]) -> Iterator[tuple]:
         ids, row = word_ids(tokenizer), next(rows, None)
+        width = "<u2" if max(ids.find.largest_id, end_id) < 1 << 16 else "<u4"
         files, place = _open(path)
         files.create_dir(place, recursive=True)
         while row:
@@ -129,13 +133,13 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, key: str = "doc_id"
             with files.open_output_stream(f"{place}/{name}.ids") as payload:
                 while row and (total < SHARD_TOKENS or row[0] == keys[-1]):
                     own = encode(row[1], ids, end_id)
-                    payload.write(own)
+                    payload.write(np.frombuffer(own, "<u4").astype(width).tobytes())
                     keys.append(row[0])
                     tokens.append(len(own) // 4)
                     total += tokens[-1]
                     row = next(rows, None)
             with files.open_output_stream(f"{place}/{name}.index") as index:
-                index.write(build_index(keys, tokens))
+                index.write(build_index(keys, tokens, width))
             yield name, keys[0], keys[-1], len(keys), total
 
     ordered = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), utf8(text).alias("content")).repartitionByRange("id").sortWithinPartitions("id")

@@ -48,6 +48,7 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.split = self.tokenizer.model.tokenize
+        self.largest_id = max(self.tokenizer.get_vocab().values(), default=0)
         self.plain = all(self.by_model(w) == self.whole(w) for w in (b"a", b"The", b"ISN", b"re", b"Internationalization", b"zqxj"))
         self.parts = self.plain and all(self.by_model(w) + self.whole(p) == self.whole(w + p) for w in (b"The", b"s") for p in (b",", b".", b"!!", b"?.", b";:"))
 
