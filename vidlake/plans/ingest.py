@@ -131,69 +131,44 @@ def _malformed(c: Column) -> Column:
 def comment_page_plan(comment_responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Per page, how many of its comments are kept and where they start; per video, the cut.
 
-    Works on page metadata only (a few numbers per page), so a video with a large share of
-    all pages never gathers comment bodies into one task.  Returns ``(pages, cuts)`` where
-    ``pages`` has ``(harvest_seq, request_id, page_no, keep, offset)`` for pages that keep at
-    least one comment and ``cuts`` has ``(harvest_seq, video_id, kept, cause)`` for every video
-    whose sequence was cut short.
+    Each page is reduced to a few numbers before anything is shuffled, so a video with a large share of
+    all pages never gathers comment bodies into one task.  One pass over a video's pages in order finds the
+    first problem: a page number that isn't its place in the order, a failed page or a malformed comment.
+    The first page without a next-page token ends the sequence, and nothing behind it counts.
+
+    Returns ``(pages, cuts)`` where ``pages`` has ``(harvest_seq, request_id, page_no, keep, offset)`` for
+    pages that keep at least one comment and ``cuts`` has ``(harvest_seq, video_id, kept, cause)`` for every
+    video whose sequence was cut short.
     """
-    pages = distinct_pages(comment_responses).where(F.col("page_no") >= 0)
-    meta = pages.select(
-        "harvest_seq",
-        "request_id",
-        "page_no",
+    numbers = comment_responses.where(F.col("page_no") >= 0).select(
+        *PAGE_KEY,
         (F.col("error").isNotNull() | F.col("response").isNull()).alias("failed"),
         F.col("response.nextPageToken").isNull().alias("last"),
         F.coalesce(F.size("response.items"), F.lit(0)).alias("n"),
         F.coalesce(F.array_position(F.transform("response.items", _malformed), True), F.lit(0)).alias("bad_pos"),
     )
-    vid = ["harvest_seq", "request_id"]
-    present = meta.select(*vid, "page_no")
-    gaps = (
-        present.select(*vid, (F.col("page_no") + 1).alias("page_no"))
-        .join(present, [*vid, "page_no"], "left_anti")
-        .groupBy(*vid)
-        .agg(F.min("page_no").alias("gap_after"))
-    )
-    big = F.lit(2**31 - 1)
-    bounds = meta.groupBy(*vid).agg(
-        F.min("page_no").alias("first_page"),
-        F.min(F.when(F.col("failed"), F.col("page_no"))).alias("first_failed"),
-        F.min(F.when(~F.col("failed") & F.col("last"), F.col("page_no"))).alias("first_last"),
-        F.min(F.when(~F.col("failed") & (F.col("bad_pos") > 0), F.col("page_no"))).alias("first_bad"),
-    )
-    b = bounds.join(gaps, vid, "left").select(
-        *vid,
-        F.when(F.col("first_page") > 0, F.lit(0)).otherwise(F.coalesce("gap_after", big)).alias("missing"),
-        F.coalesce("first_failed", big).alias("failed_at"),
-        F.coalesce(F.col("first_last") + 1, big).alias("end_at"),
-        F.coalesce("first_bad", big).alias("bad_at"),
-    )
-    # Pages before `stop` are kept whole; page `bad_at` is kept in part when it comes first.
-    b = b.select(*vid, "missing", "failed_at", "end_at", "bad_at", F.least("missing", "failed_at", "end_at", "bad_at").alias("stop"))
-    kept_pages = meta.join(b, vid).where(F.col("page_no") <= F.col("stop")).select(
-        *vid,
-        "page_no",
-        F.when(F.col("page_no") < F.col("stop"), F.col("n"))
-        .when((F.col("page_no") == F.col("bad_at")) & (F.col("bad_at") < F.col("end_at")), F.col("bad_pos") - 1)
-        .otherwise(F.lit(0))
-        .alias("keep"),
+    video = ["harvest_seq", "request_id"]
+    in_order = Window.partitionBy(*video).orderBy("page_no")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    stop = (
+        F.when(F.col("page_no") != F.row_number().over(in_order) - 1, F.lit("missing_page"))
+        .when(F.col("failed"), F.lit("failed_page"))
+        .when(F.col("bad_pos") > 0, F.lit("malformed_comment"))
+        .when(F.col("last"), F.lit("end"))
     )
-    w = Window.partitionBy(*vid).orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
-    planned = kept_pages.select("*", F.coalesce(F.sum("keep").over(w), F.lit(0)).alias("offset"))
-    totals = planned.groupBy(*vid).agg(F.sum("keep").alias("kept"))
-    cause = (
-        F.when(F.col("stop") == F.col("end_at"), F.lit(None))
-        .when(F.col("stop") == F.col("failed_at"), F.lit("failed_page"))
-        .when(F.col("stop") == F.col("missing"), F.lit("missing_page"))
-        .otherwise(F.lit("malformed_comment"))
+    keep = F.when(F.col("stop").isin("missing_page", "failed_page"), 0).when(F.col("bad_pos") > 0, F.col("bad_pos") - 1).otherwise(F.col("n"))
+    pages = (
+        distinct_pages(numbers)
+        .withColumn("stop", stop)
+        .select("*", F.first("stop", ignorenulls=True).over(before).alias("stopped"), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+        .where(F.col("stopped").isNull())
+        .select(*PAGE_KEY, "stop", keep.cast("long").alias("keep"), "offset")
     )
-    cuts = (
-        b.join(totals, vid, "left")
-        .select(F.col("harvest_seq"), F.col("request_id").alias("video_id"), F.coalesce("kept", F.lit(0)).alias("kept"), cause.alias("cause"))
-        .where(F.col("cause").isNotNull())
+    # Pages that just stop coming, though the last one named a next page, lack that page.
+    cuts = pages.groupBy("harvest_seq", F.col("request_id").alias("video_id")).agg(
+        F.sum("keep").alias("kept"), F.coalesce(F.max("stop"), F.lit("missing_page")).alias("cause")
     )
-    return planned.where(F.col("keep") > 0), cuts
+    return pages.where(F.col("keep") > 0).drop("stop"), cuts.where(F.col("cause") != "end")
 
 
 def ingest_comments(comment_responses: DataFrame) -> DataFrame:
@@ -222,9 +197,6 @@ def comment_cuts(comment_responses: DataFrame) -> DataFrame:
 
 
 # ---- rejected harvests --------------------------------------------------------------------------
-CHANNEL_REASONS = ["channel_failed", "channel_incomplete", "playlist_failed"]
-
-
 def reject_failed_harvests(
     requests: DataFrame,
     channel_responses: DataFrame,
@@ -378,17 +350,21 @@ def harvest_to_lake(lake: TableStore, landed: TableSet, max_videos: int | None =
         landed.comment_thread_responses,
         max_videos,
     )
-    fresh = docs.join(lake.read("lake_harvests").select("harvest_seq"), "harvest_seq", "left_anti")
     with lake.writer_lock():
+        fresh = docs.join(lake.read("lake_harvests").select("harvest_seq"), "harvest_seq", "left_anti")
         return lake.write("lake_harvests", fresh, key="harvest_seq")
 
 
 def quarantine_rejects(store: TableStore, landed: TableSet) -> DataFrame:
-    """Record rejected harvests with their reason in the store's ``harvest_rejects`` table."""
+    """Record newly rejected harvests with their reason in the store's ``harvest_rejects`` table; returns the whole table."""
     rejects = reject_failed_harvests(
         landed.harvest_requests, landed.channel_responses, landed.playlist_item_responses, landed.video_responses
     )
-    return store.write("harvest_rejects", rejects, key="harvest_seq")
+    with store.writer_lock():
+        if store.files("harvest_rejects"):
+            rejects = rejects.join(store.read("harvest_rejects").select("harvest_seq"), "harvest_seq", "left_anti")
+        store.write("harvest_rejects", rejects, key="harvest_seq")
+        return store.read("harvest_rejects")
 
 
 # ---- runners -------------------------------------------------------------------------------------
@@ -410,8 +386,8 @@ def run_ingest_comments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_reject_failed_harvests(spark: SparkSession, root: str) -> DataFrame:
-    t = TableSet(spark, root)
-    return reject_failed_harvests(t.harvest_requests, t.channel_responses, t.playlist_item_responses, t.video_responses)
+    """Quarantine the rejected harvests in a new store and return what it holds."""
+    return quarantine_rejects(TableStore(spark, new_scratch_dir(spark, "rejects")), TableSet(spark, root))
 
 
 def run_harvest_to_lake(spark: SparkSession, root: str) -> DataFrame:

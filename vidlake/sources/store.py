@@ -7,12 +7,16 @@ either the whole commit or nothing.  The table's rows are an optional read-only
 base snapshot plus every commit after the last replace.  Renames go through the
 Hadoop FileSystem API, so the same code runs on local disk and HDFS.
 
-Writers hold a lock file in the store root so only one load runs at a time.
+Writers hold a lock file in the store root so only one load runs at a time.  While a load runs, it
+refreshes a second file; a lock whose writer no longer does so is taken over by the next load, and a
+writer that lost its lock that way can't commit any more.
 """
 
 from __future__ import annotations
 
 import re
+import threading
+import time
 import uuid
 from contextlib import contextmanager
 
@@ -53,11 +57,13 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
 class TableStore:
     """A set of named tables under ``root``, each optionally layered over ``base_root``."""
 
-    def __init__(self, spark: SparkSession, root: str, base_root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, base_root: str | None = None, lease_seconds: float = 30):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base_root = base_root.rstrip("/") if base_root else None
         self.run_id = uuid.uuid4().hex[:12]
+        self.lease_seconds = lease_seconds
+        self._locked = False
 
     # ---- reading -------------------------------------------------------------------------
     def _commits(self, name: str) -> list[tuple[int, str, str]]:
@@ -83,6 +89,15 @@ class TableStore:
             paths = [table_path(self.base_root, name)] + paths
         return paths
 
+    def last_commit(self, name: str) -> int:
+        """Number of the table's latest commit, 0 without one."""
+        return max((number for number, _, _ in self._commits(name)), default=0)
+
+    def appended_since(self, name: str, number: int) -> int:
+        """Rows appended to the table by commits after ``number``."""
+        paths = [path for n, mode, path in self._commits(name) if n > number and mode == "append"]
+        return self.spark.read.schema(ALL_SCHEMAS[name]).parquet(*paths).count() if paths else 0
+
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         schema = schema or ALL_SCHEMAS.get(name)
         paths = self.files(name)
@@ -100,6 +115,8 @@ class TableStore:
         return pending
 
     def _commit(self, name: str, pending: str, mode: str) -> str:
+        if self._locked and self._lock_owner() != self.run_id:
+            raise StoreLockedError(f"another load took over {self.root}; nothing was committed")
         commits = self._commits(name)
         seq = commits[-1][0] + 1 if commits else 1
         target = f"{table_path(self.root, name)}/v{seq:08d}-{mode}-{self.run_id}"
@@ -123,14 +140,75 @@ class TableStore:
         committed = self._commit(name, pending, mode)
         return self.spark.read.schema(schema).parquet(committed)
 
+    # ---- locking -------------------------------------------------------------------------
+    def _lock_owner(self) -> str | None:
+        """Who holds the lock; None if it is free."""
+        fs, lock = _hadoop(self.spark, f"{self.root}/_writer.lock")
+        if not fs.exists(lock):
+            return None
+        held = fs.open(lock)
+        try:
+            return bytes(held.readAllBytes()).decode()
+        finally:
+            held.close()
+
+    def _last_sign(self) -> int:
+        fs, sign = _hadoop(self.spark, f"{self.root}/_writer.alive")
+        return fs.getFileStatus(sign).getModificationTime() if fs.exists(sign) else 0
+
+    def _show_life(self) -> None:
+        fs, sign = _hadoop(self.spark, f"{self.root}/_writer.alive")
+        fs.create(sign, True).close()
+
+    def _try_lock(self) -> bool:
+        fs, lock = _hadoop(self.spark, f"{self.root}/_writer.lock")
+        if not fs.createNewFile(lock):
+            return False
+        out = fs.create(lock, True)
+        out.write(bytearray(self.run_id.encode()))
+        out.close()
+        return True
+
+    def _take_over(self) -> None:
+        """Set a dead writer's lock aside; raise if its writer shows life within the lease."""
+        owner, sign, until = self._lock_owner(), self._last_sign(), time.monotonic() + self.lease_seconds
+        while time.monotonic() < until:
+            time.sleep(min(1.0, self.lease_seconds / 10))
+            if self._last_sign() != sign:
+                raise StoreLockedError(f"{self.root} is being written by another load")
+            if self._lock_owner() is None:
+                return
+        fs, lock = _hadoop(self.spark, f"{self.root}/_writer.lock")
+        if self._lock_owner() == owner:
+            fs.rename(lock, _hadoop(self.spark, f"{self.root}/_stale-{uuid.uuid4().hex[:12]}.lock")[1])
+
     @contextmanager
     def writer_lock(self):
-        """Hold the store's single-writer lock for the duration of a load."""
-        fs, p = _hadoop(self.spark, f"{self.root}/_writer.lock")
+        """Hold the store's single-writer lock for the duration of a load.
+
+        Waits up to ``lease_seconds`` to find out whether the writer that holds the lock is still alive.
+        """
+        fs, lock = _hadoop(self.spark, f"{self.root}/_writer.lock")
         fs.mkdirs(_hadoop(self.spark, self.root)[1])
-        if not fs.createNewFile(p):
-            raise StoreLockedError(f"{self.root} is being written by another load")
+        if not self._try_lock():
+            self._take_over()
+            if not self._try_lock():
+                raise StoreLockedError(f"{self.root} is being written by another load")
+        done = threading.Event()
+
+        def stay_alive() -> None:
+            while not done.wait(self.lease_seconds / 5):
+                self._show_life()
+
+        signs = threading.Thread(target=stay_alive, daemon=True)
+        self._show_life()
+        signs.start()
+        self._locked = True
         try:
             yield self
         finally:
-            fs.delete(p, False)
+            self._locked = False
+            done.set()
+            signs.join()
+            if self._lock_owner() == self.run_id:
+                fs.delete(lock, False)

@@ -2,8 +2,8 @@
 
 Each micro-batch of new lake documents runs the insert-only migration against the
 tables as left by earlier batches; a replayed batch adds nothing because every
-load anti-joins against what is stored.  Rows added per batch are recorded in a
-progress table, so the totals survive a restart.
+load anti-joins against what is stored.  Totals are counted in the warehouse's own commits since the
+stream first started, so a stop between a load and its bookkeeping loses nothing.
 """
 
 from __future__ import annotations
@@ -18,29 +18,32 @@ from vidlake.sources.store import TableStore
 from vidlake.sources.tables import stream_path
 
 
-def fold_migration(warehouse: TableStore, progress: TableStore):
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        added = migrate_lake(warehouse, batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        progress.write("migration_progress", added)
-
-    return fold
+LOADED_TABLES = ["channels", "playlists", "videos", "comments"]
 
 
 def stream_migrate(spark: SparkSession, lake_path: str, warehouse: TableStore, work_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Load new lake documents; rows added per table since the stream in ``work_dir`` first started."""
     reader = spark.readStream.schema(LAKE_HARVESTS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     progress = TableStore(spark, f"{work_dir}/progress")
+    if not progress.files("first_commits"):
+        found = [(name, warehouse.last_commit(name)) for name in LOADED_TABLES]
+        progress.write("first_commits", spark.createDataFrame(found, "table_name string, number long"))
+
+    def load(batch: DataFrame, _batch_id: int) -> None:
+        migrate_lake(warehouse, batch)
+
     query = (
         reader.parquet(lake_path)
-        .writeStream.foreachBatch(fold_migration(warehouse, progress))
+        .writeStream.foreachBatch(load)
         .option("checkpointLocation", f"{work_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    totals = progress.read("migration_progress", None).groupBy("table_name").agg(F.sum("rows_added").alias("rows_added"))
-    return totals
+    added = [(r.table_name, warehouse.appended_since(r.table_name, r.number)) for r in progress.read("first_commits").collect()]
+    return spark.createDataFrame(added, "table_name string, rows_added long")
 
 
 def run_stream_migrate_new_harvests(spark: SparkSession, root: str) -> DataFrame:
