@@ -8,7 +8,7 @@ import pytest
 from conftest import spark_rows
 from pyspark.sql import functions as F
 
-from vidlake.plans import lake
+from vidlake.plans import lake, upkeep
 from vidlake.sources.tables import TableSet
 
 
@@ -41,7 +41,7 @@ def test_name_versions(spark, docs):
         for i, (name, first, last) in enumerate(runs):
             nxt = runs[i + 1][1] if i + 1 < len(runs) else None
             want.append((cid, i + 1, name, first, last, nxt, i + 1 == len(runs)))
-    got = spark_rows(lake.run_channel_name_versions(spark, root))
+    got = spark_rows(upkeep.run_channel_name_versions(spark, root))
     assert sorted(got, key=repr) == sorted(want, key=repr)
 
 

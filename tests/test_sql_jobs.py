@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from vidlake.operators.topk import dense_rank_desc
-from vidlake.plans import analytics, audience, lake, landing, migrate
+from vidlake.plans import analytics, audience, lake, landing, migrate, upkeep
 from vidlake.sources.tables import TableSet
 
 CASES = [
@@ -20,7 +20,7 @@ CASES = [
     ("top_videos_per_channel", analytics.run_top_videos_per_channel, analytics.TOP_VIDEOS_PER_CHANNEL_SQL),
     ("channel_rank_by_subscribers", analytics.run_channel_rank_by_subscribers, analytics.CHANNEL_RANK_BY_SUBSCRIBERS_SQL),
     ("referential_orphans", analytics.run_referential_orphans, analytics.REFERENTIAL_ORPHANS_SQL),
-    ("erase_author_comments", analytics.run_erase_author_comments, analytics.ERASE_AUTHOR_COMMENTS_SQL),
+    ("erase_author_comments", upkeep.run_erase_author_comments, analytics.ERASE_AUTHOR_COMMENTS_SQL),
     ("avg_duration_per_channel_id", analytics.run_avg_duration_per_channel_id, analytics.AVG_DURATION_PER_CHANNEL_ID_SQL),
     ("top_commenters_per_channel", analytics.run_top_commenters_per_channel, analytics.TOP_COMMENTERS_PER_CHANNEL_SQL),
     ("flatten_lake_channels", lake.run_flatten_lake_channels, lake.FLATTEN_LAKE_CHANNELS_SQL),
@@ -38,6 +38,8 @@ CASES = [
     ("migrate_comments", migrate.run_migrate_comments, migrate.MIGRATE_COMMENTS_SQL),
     ("migrate_playlists", migrate.run_migrate_playlists, migrate.MIGRATE_PLAYLISTS_SQL),
     ("similar_channels_by_audience", audience.run_similar_channels_by_audience, audience.SIMILAR_CHANNELS_BY_AUDIENCE_SQL),
+    ("audience_retention_per_channel", analytics.run_audience_retention_per_channel, analytics.AUDIENCE_RETENTION_PER_CHANNEL_SQL),
+    ("purge_removed_videos", upkeep.run_purge_removed_videos, upkeep.PURGE_REMOVED_VIDEOS_SQL),
 ]
 
 

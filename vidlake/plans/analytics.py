@@ -209,12 +209,11 @@ def search_videos_by_keyword(videos: DataFrame, term: str = "love") -> DataFrame
 
 def comment_word_counts(comments: DataFrame, k: int = 100) -> DataFrame:
     """The k most used words in comments, case-insensitive, with how many comments use each."""
-    tokens = comments.select(
-        F.monotonically_increasing_id().alias("_row"),
-        words(F.lower(unescape_comment_html(F.col("comment_text")))).alias("w"),
-    ).select("_row", F.explode("w").alias("word"))
-    per_row = tokens.groupBy("word", "_row").agg(F.count(F.lit(1)).alias("n"))
-    per_word = per_row.groupBy("word").agg(F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("comments"))
+    found = comments.select(words(F.lower(unescape_comment_html(F.col("comment_text")))).alias("w"))
+    # Each use of a word counts once, and each comment's set of words once more in the other sum.
+    uses = F.transform("w", lambda w: F.struct(w.alias("word"), F.lit(1).alias("use"), F.lit(0).alias("comment")))
+    once = F.transform(F.array_distinct("w"), lambda w: F.struct(w.alias("word"), F.lit(0).alias("use"), F.lit(1).alias("comment")))
+    per_word = found.select(F.inline(F.concat(uses, once))).groupBy("word").agg(F.sum("use").alias("occurrences"), F.sum("comment").alias("comments"))
     w = Window.orderBy(F.col("occurrences").desc(), F.col("word").asc())
     top = per_word.orderBy(F.col("occurrences").desc(), F.col("word").asc()).limit(k)
     return top.select("word", F.row_number().over(w).cast("int").alias("rank"), "occurrences", "comments")
@@ -292,6 +291,23 @@ def erase_author_from_lake(lake: DataFrame, author: str) -> DataFrame:
     return lake.select("harvest_seq", "channel", videos.alias("videos"))
 
 
+def audience_retention_per_channel(channels: DataFrame, videos: DataFrame, comments: DataFrame) -> DataFrame:
+    """Per channel and month, how many of the authors who first commented then come back in later months.
+
+    Comments shrink to one row per author, video and month before they meet the channels.
+    """
+    month = F.trunc(date_prefix(F.col("comment_published_date")), "month").alias("month")
+    seen = comments.select("video_id", nonempty(F.col("comment_author")).alias("author"), month).dropna().distinct()
+    active = seen.join(video_channel(videos, channels), "video_id").groupBy("channel_id", "author")
+    months = active.agg(F.min("month").alias("first_month"), F.collect_set("month").alias("months"))
+    later = months.select("channel_id", "first_month", F.explode("months").alias("month"))
+    months_later = (F.year("month") - F.year("first_month")) * 12 + F.month("month") - F.month("first_month")
+    counts = later.groupBy("channel_id", "first_month", months_later.cast("int").alias("months_later")).agg(F.count(F.lit(1)).alias("authors"))
+    # Everyone is active in their first month, so its count is the cohort's size.
+    cohort = F.max("authors").over(Window.partitionBy("channel_id", "first_month"))
+    return counts.withColumn("cohort_authors", cohort).withColumn("share", F.col("authors") / F.col("cohort_authors"))
+
+
 def sample_comments(comments: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """Comments whose id and seed hash into the wanted fraction; files and partitions don't matter."""
     share = F.pmod(F.xxhash64("comment_id", F.lit(seed)), F.lit(1_000_000_007)) / 1_000_000_007
@@ -386,8 +402,9 @@ def run_referential_orphans(spark: SparkSession, root: str) -> DataFrame:
     return referential_orphans(t.channels, t.playlists, t.videos, t.comments)
 
 
-def run_erase_author_comments(spark: SparkSession, root: str) -> DataFrame:
-    return erase_author_comments(TableSet(spark, root).comments, "@kaka_fan")
+def run_audience_retention_per_channel(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSet(spark, root)
+    return audience_retention_per_channel(t.channels, t.videos, t.comments)
 
 
 def run_sample_comments(spark: SparkSession, root: str) -> DataFrame:
@@ -552,3 +569,18 @@ ch AS (
 SELECT r.author, CAST(r.rank AS INTEGER) AS rank, r.comments, r.videos, coalesce(ch.channels, 0) AS channels
 FROM r LEFT JOIN ch ON r.author = ch.author WHERE r.rank <= 100
 """
+
+AUDIENCE_RETENTION_PER_CHANNEL_SQL = """
+WITH active AS (
+  SELECT DISTINCT ch.channel_id, c.comment_author AS author,
+         date_trunc('month', try_cast(left(c.comment_published_date, 10) AS DATE))::DATE AS month
+  FROM comments c JOIN videos v ON c.video_id = v.video_id JOIN channels ch ON v.playlist_id = ch.playlist_id
+  WHERE c.comment_author <> '' AND regexp_matches(c.comment_published_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}')
+    AND try_cast(left(c.comment_published_date, 10) AS DATE) IS NOT NULL),
+firsts AS (SELECT channel_id, author, min(month) AS first_month FROM active GROUP BY ALL),
+sizes AS (SELECT channel_id, first_month, count(*) AS cohort_authors FROM firsts GROUP BY ALL)
+SELECT a.channel_id, first_month, CAST(date_diff('month', first_month, month) AS INT) AS months_later,
+       count(*) AS authors, cohort_authors, count(*) / cohort_authors AS share
+FROM active a JOIN firsts USING (channel_id, author) JOIN sizes USING (channel_id, first_month)
+GROUP BY a.channel_id, first_month, month, cohort_authors
+"""

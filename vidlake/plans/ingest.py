@@ -192,10 +192,17 @@ def ingest_comments(comment_responses: DataFrame) -> DataFrame:
 
 
 def comment_cuts(comment_responses: DataFrame) -> DataFrame:
-    """Side output of :func:`ingest_comments`: each cut video with its kept count and cause."""
+    """Each video cut short, with its kept count and cause."""
     return comment_page_plan(comment_responses)[1]
 
 
+def store_comments(store: TableStore, comment_responses: DataFrame) -> DataFrame:
+    """The comments of :func:`ingest_comments`; the cuts go to the store's ``comment_cuts`` table."""
+    with store.writer_lock():
+        store.write("comment_cuts", comment_cuts(comment_responses), mode="replace")
+    return ingest_comments(comment_responses)
+
+
 # ---- rejected harvests --------------------------------------------------------------------------
 def reject_failed_harvests(
     requests: DataFrame,
@@ -382,7 +389,7 @@ def run_ingest_videos(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_ingest_comments(spark: SparkSession, root: str) -> DataFrame:
-    return ingest_comments(TableSet(spark, root).comment_thread_responses)
+    return store_comments(TableStore(spark, new_scratch_dir(spark, "comments")), TableSet(spark, root).comment_thread_responses)
 
 
 def run_reject_failed_harvests(spark: SparkSession, root: str) -> DataFrame:

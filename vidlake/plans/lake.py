@@ -31,7 +31,7 @@ def flatten_lake_channels(lake: DataFrame) -> DataFrame:
         c("Channel_Description").alias("description"),
         parse_int(c("Total_Videos")).alias("total_videos"),
         c("channel_Playlist_Id").alias("playlist_id"),
-        F.size(F.coalesce("videos", F.array())).cast("int").alias("stored_videos"),
+        F.size(F.coalesce("videos.Video_Id", F.array())).cast("int").alias("stored_videos"),
     )
 
 
@@ -79,13 +79,13 @@ def flatten_lake_comments(lake: DataFrame) -> DataFrame:
 
 def harvest_document_stats(lake: DataFrame) -> DataFrame:
     """Per document: stated vs stored video and comment counts and the largest comment array."""
-    sizes = F.transform(F.coalesce(F.col("videos"), F.array()), lambda v: F.coalesce(F.size(v["comments"]), F.lit(0)))
+    sizes = F.transform(F.coalesce(F.col("videos.comments"), F.array()), lambda c: F.coalesce(F.size(c), F.lit(0)))
     stated = F.transform(F.coalesce(F.col("videos.Comment_Count"), F.array()), lambda t: parse_int(t))
     return lake.select(
         "harvest_seq",
         F.col("channel.Channel_Id").alias("channel_id"),
         parse_int(F.col("channel.Total_Videos")).alias("stated_videos"),
-        F.size(F.coalesce("videos", F.array())).cast("int").alias("stored_videos"),
+        F.size(sizes).cast("int").alias("stored_videos"),
         F.aggregate(stated, F.lit(0).cast("bigint"), lambda acc, x: acc + F.coalesce(x, F.lit(0).cast("bigint"))).alias(
             "stated_comments"
         ),
@@ -341,10 +341,6 @@ def run_video_stats_history(spark: SparkSession, root: str) -> DataFrame:
     return video_stats_history(TableSet(spark, root).lake_harvests)
 
 
-def run_channel_name_versions(spark: SparkSession, root: str) -> DataFrame:
-    return channel_name_versions(TableSet(spark, root).lake_harvests)
-
-
 def run_channel_growth(spark: SparkSession, root: str) -> DataFrame:
     return channel_growth(TableSet(spark, root).lake_harvests)
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidlake.session import new_scratch_dir
+from vidlake.sources.store import TableStore
 from vidlake.sources.tables import TableSet
 
 TERMS = ["intercept", "log_subscribers", "log_duration", "captioned"]
@@ -101,13 +102,15 @@ def channel_segments(channels: DataFrame, videos: DataFrame, comments: DataFrame
     return model.transform(scaled).select("channel_id", F.col("segment").cast("int"), *cols)
 
 
+def store_view_model(store: TableStore, channels: DataFrame, videos: DataFrame) -> DataFrame:
+    """Fit the view model and keep its coefficients as the store's ``view_model``, which ``score_views`` takes."""
+    with store.writer_lock():
+        return store.write("view_model", fit_view_model(channels, videos).coalesce(1), mode="replace")
+
+
 def run_predict_video_views(spark: SparkSession, root: str) -> DataFrame:
-    """Fit the model and save its coefficients for scoring new videos."""
     t = TableSet(spark, root)
-    model = fit_view_model(t.channels, t.videos)
-    path = new_scratch_dir(spark, "view-model")
-    model.coalesce(1).write.parquet(path)
-    return spark.read.parquet(path)
+    return store_view_model(TableStore(spark, new_scratch_dir(spark, "view-model")), t.channels, t.videos)
 
 
 def run_channel_segments(spark: SparkSession, root: str) -> DataFrame:

@@ -85,7 +85,7 @@ class TableStore:
         if last_replace is not None:
             return [path for _, _, path in commits[last_replace:]]
         paths = [path for _, _, path in commits]
-        if self.base_root:
+        if self.base_root and path_exists(self.spark, table_path(self.base_root, name)):
             paths = [table_path(self.base_root, name)] + paths
         return paths
 
@@ -212,3 +212,15 @@ class TableStore:
             signs.join()
             if self._lock_owner() == self.run_id:
                 fs.delete(lock, False)
+
+
+class StoredTables:
+    """A store's current tables as attributes, like :class:`TableSet` over a folder."""
+
+    def __init__(self, store: TableStore):
+        self.store = store
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in ALL_SCHEMAS:
+            raise AttributeError(name)
+        return self.store.read(name)

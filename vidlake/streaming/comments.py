@@ -84,26 +84,30 @@ def comment_counts(store: TableStore) -> DataFrame:
 
 # ---- first sighting of each comment ------------------------------------------------------------------
 def fold_first_sightings(store: TableStore):
+    """Keep one stored row per comment id.  New ids are appended; only an earlier sighting that lands late rewrites the table."""
+    order = ["harvest_seq", "page_no", "position"]
+
     def fold(batch: DataFrame, _batch_id: int) -> None:
         items = _items(batch).where(F.col("comment_id").isNotNull()).drop("fetched_at")
-        best = first_wins(items, "comment_id", ["harvest_seq", "page_no", "position"])
-        if store.files("comment_sightings"):
-            stored = store.read("comment_sightings", best.schema).select(
-                "comment_id", F.struct("harvest_seq", "page_no", "position").alias("_o")
-            )
-            stored = stored.groupBy("comment_id").agg(F.min("_o").alias("_o"))
-            best = best.join(stored, "comment_id", "left").where(
-                F.col("_o").isNull() | (F.struct("harvest_seq", "page_no", "position") < F.col("_o"))
-            ).drop("_o")
-        store.write("comment_sightings", best)
+        best = first_wins(items, "comment_id", order)
+        if not store.files("first_sightings"):
+            store.write("first_sightings", best, key="comment_id")
+            return
+        stored = store.read("first_sightings", best.schema)
+        known = stored.select("comment_id", F.struct(*order).alias("_known"))
+        better = best.join(known, "comment_id", "left").where(F.col("_known").isNull() | (F.struct(*order) < F.col("_known"))).checkpoint()
+        news = better.drop("_known")
+        if better.where(F.col("_known").isNotNull()).isEmpty():
+            store.write("first_sightings", news, key="comment_id")
+        else:
+            others = stored.join(news.select("comment_id"), "comment_id", "left_anti")
+            store.write("first_sightings", others.unionByName(news), mode="replace", key="comment_id")
 
     return fold
 
 
 def deduplicated_comments(store: TableStore) -> DataFrame:
-    sightings = store.read("comment_sightings", None)
-    first = first_wins(sightings, "comment_id", ["harvest_seq", "page_no", "position"])
-    return first.select(
+    return store.read("first_sightings", None).select(
         "comment_id", "video_id", "comment_text", "comment_author", "comment_published_at", F.col("harvest_seq").alias("first_harvest_seq")
     )
 

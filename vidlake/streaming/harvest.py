@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vidlake.plans.ingest import MAX_VIDEOS, comment_page_plan, distinct_pages, harvest_documents, ingest_playlist_items
 from vidlake.plans.migrate import migrate_lake, scratch_warehouse
 from vidlake.session import new_scratch_dir
-from vidlake.sources.schemas import LAKE_HARVESTS
+from vidlake.sources.schemas import HARVEST_REQUESTS, LAKE_HARVESTS, LANDING_KINDS
 from vidlake.sources.store import TableStore
-from vidlake.sources.tables import stream_path
-
+from vidlake.sources.tables import TableSet, stream_path
 
 LOADED_TABLES = ["channels", "playlists", "videos", "comments"]
 
@@ -58,8 +58,6 @@ def complete_harvests(requests: DataFrame, playlist_r: DataFrame, video_r: DataF
     A video's comment pages have ended when, with no page number missing before it, a page
     failed or carried no next-page token.  Harvests the checks reject are finished as well.
     """
-    from vidlake.plans.ingest import MAX_VIDEOS, comment_page_plan, distinct_pages, ingest_playlist_items
-
     listed = ingest_playlist_items(playlist_r, MAX_VIDEOS)
     answered = distinct_pages(video_r.where(F.col("page_no") == 0)).select(
         "harvest_seq", F.col("request_id").alias("video_id"), F.coalesce(F.size("response.items"), F.lit(0)).alias("_n")
@@ -80,56 +78,59 @@ def complete_harvests(requests: DataFrame, playlist_r: DataFrame, video_r: DataF
     return requests.select("harvest_seq").join(has_playlist, "harvest_seq", "left_semi").join(pending, "harvest_seq", "left_anti")
 
 
-def fold_harvests(landed_root: str, lake: TableStore):
-    from vidlake.plans.ingest import harvest_documents
-    from vidlake.sources.tables import TableSet
+def documents_of(landed: TableSet, harvests: DataFrame) -> DataFrame:
+    """Lake documents of the named harvests, from all that has landed for them so far."""
+    tables = (landed.harvest_requests, *(getattr(landed, name) for name, _ in LANDING_KINDS.values()))
+    return harvest_documents(*(t.join(harvests, "harvest_seq", "left_semi") for t in tables))
+
+
+def fold_harvests(landed: TableSet, lake: TableStore):
+    """Append harvests whose landing has finished, and mend stored documents for which more has landed since.
+
+    Only a stored document that changed makes the lake be rewritten; all else is appended.
+    """
 
     def fold(batch: DataFrame, _batch_id: int) -> None:
-        spark = batch.sparkSession
-        touched = batch.select("harvest_seq").distinct().cache()
-        t = TableSet(spark, landed_root)
-
-        def only(df: DataFrame) -> DataFrame:
-            return df.join(touched, "harvest_seq", "left_semi")
-
-        req, ch, pl, vi, co = (only(t.harvest_requests), only(t.channel_responses), only(t.playlist_item_responses),
-                               only(t.video_responses), only(t.comment_thread_responses))
-        done = complete_harvests(req, pl, vi, co)
-        stored = lake.read("lake_harvests").select("harvest_seq")
-        # The finished, unstored harvests of this batch: one small column, materialised once
-        # because every input of the document build is restricted to it.
-        ready = done.join(stored, "harvest_seq", "left_anti").cache()
-        ready.count()
-
-        def ready_only(df: DataFrame) -> DataFrame:
-            return df.join(ready, "harvest_seq", "left_semi")
-
-        docs = harvest_documents(ready_only(req), ready_only(ch), ready_only(pl), ready_only(vi), ready_only(co))
-        lake.write("lake_harvests", docs, key="harvest_seq")
-        ready.unpersist()
-        touched.unpersist()
+        touched = batch.select("harvest_seq").distinct().checkpoint()
+        tables = (landed.harvest_requests, landed.playlist_item_responses, landed.video_responses, landed.comment_thread_responses)
+        finished = complete_harvests(*(t.join(touched, "harvest_seq", "left_semi") for t in tables))
+        with lake.writer_lock():
+            stored = lake.read("lake_harvests")
+            known = stored.select("harvest_seq").join(touched, "harvest_seq", "left_semi")
+            due = finished.union(known).distinct().checkpoint()
+            docs = documents_of(landed, due).checkpoint()
+            now = docs.select("harvest_seq", F.struct("channel", "videos").alias("_now"))
+            before = stored.join(due, "harvest_seq", "left_semi").join(now, "harvest_seq", "left")
+            if before.where(~F.struct("channel", "videos").eqNullSafe(F.col("_now"))).isEmpty():
+                lake.write("lake_harvests", docs.join(stored.select("harvest_seq"), "harvest_seq", "left_anti"), key="harvest_seq")
+            else:
+                others = stored.join(due, "harvest_seq", "left_anti")
+                lake.write("lake_harvests", others.unionByName(docs), mode="replace", key="harvest_seq")
 
     return fold
 
 
 def stream_harvest_to_lake(spark: SparkSession, landed_root: str, lake: TableStore, work_dir: str) -> DataFrame:
-    """Each micro-batch of landed files names the harvests it touched; finished ones become documents."""
-    from vidlake.sources.schemas import LANDING_KINDS
-
-    streams = [
-        spark.readStream.schema(schema).parquet(stream_path(landed_root, name)).select("harvest_seq")
-        for name, schema in LANDING_KINDS.values()
-    ]
-    touched = streams[0]
-    for s in streams[1:]:
-        touched = touched.unionByName(s)
+    """Turn the landed files into documents until none is left; the lake then equals one batch harvest of them.
+
+    Harvests still waiting for responses at the end become documents of what they have.
+    """
+    landed = TableSet(spark, landed_root)
+    touched = None
+    for name, schema in [("harvest_requests", HARVEST_REQUESTS), *LANDING_KINDS.values()]:
+        files = spark.readStream.schema(schema).parquet(stream_path(landed_root, name)).select("harvest_seq")
+        touched = files if touched is None else touched.unionByName(files)
     query = (
-        touched.writeStream.foreachBatch(fold_harvests(landed_root, lake))
+        touched.writeStream.foreachBatch(fold_harvests(landed, lake))
         .option("checkpointLocation", f"{work_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    waiting = landed.harvest_requests.select("harvest_seq").join(lake.read("lake_harvests").select("harvest_seq"), "harvest_seq", "left_anti")
+    docs = documents_of(landed, waiting.checkpoint())
+    with lake.writer_lock():
+        lake.write("lake_harvests", docs, key="harvest_seq")
     return lake.read("lake_harvests")
 
 
