@@ -61,7 +61,7 @@ def test_empty_table_and_repeated_rows(spark):
 
 
 @pytest.mark.parametrize("percent", [80, 90])
-def test_linked_sets_always_share_a_key(percent):
+def test_linked_sets_share_more_keys_than_they_leave_out(percent):
     r = np.random.default_rng(3)
     for _ in range(400):
         n = int(r.integers(10, 700))
@@ -71,7 +71,10 @@ def test_linked_sets_always_share_a_key(percent):
         other = np.unique(np.concatenate([base[drop:], r.integers(0, 2**63, min(drop, apart - drop), dtype=np.uint64)]))
         same = len(np.intersect1d(base, other))
         if 100 * same >= percent * (len(base) + len(other) - same):
-            assert len(np.intersect1d(join_keys(base, percent), join_keys(other, percent)))
+            shared = np.intersect1d(join_keys(base, percent), join_keys(other, percent)).astype(np.uint64)
+            code, kind = (shared >> np.uint64(4)) & np.uint64(15), shared & np.uint64(15)
+            # Some kind has more equal keys than a set may leave out.
+            assert any(np.count_nonzero(kind == k) > (1 << int(code[kind == k][0])) >> 1 for k in np.unique(kind))
 
 
 def test_shingles_fold_only_ascii_letters():

@@ -10,6 +10,10 @@ K = d + 1 at least one block is equal.  Joining on (band, block, value) therefor
 Blocks with hardly a shingle say little and don't join.  Instead there are m further blocks: if only weak blocks of
 a linked pair are equal, both sets have more than m of them, and such rare sets go on to a second sketch.
 
+**Common passages.**  Texts that merely quote the same passage share a few blocks too, and would tie most
+of a corpus together.  So there are e more blocks still: linked sets then have more than e equal blocks, and each set leaves out
+the e that the most sets share.  As all sets rank blocks alike, the rarest equal block of a linked pair stays in both.
+
 **Verification.**  Equal blocks lead each set to the smallest one that shares the block, never
 to all pairs.  The connected groups of these leads hold every link.  Small groups share tasks,
 large ones are cut into tiles of bounded size, and each task counts exact intersections there.
@@ -22,7 +26,7 @@ from math import ceil, exp, floor, log, sqrt
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidlake.llm.words import hash_words, map_rows, mix, utf8
@@ -73,7 +77,8 @@ def join_keys(found: np.ndarray, percent: int) -> np.ndarray:
     """Values of which any two linked, different sets share at least one.
 
     Bands grow by 100 / percent, so linked sets lie in one band or in neighbours.  A set gives the
-    blocks of its own band and of the one below.
+    blocks of its own band and of the one below.  A value's lowest byte tells its band and sketch apart from the set's
+    others (4 bits) and how many values of that kind a set may leave out (4 bits, see ``may_leave_out``).
     """
     size, ratio = len(found), 100 / percent
     if size == 0:
@@ -84,13 +89,16 @@ def join_keys(found: np.ndarray, percent: int) -> np.ndarray:
         smaller = ratio ** (band + 1) * (1 + 1e-6)
         # |A| + |B| bounds the difference of linked sets: (1 - J) / (1 + J) of it at most.
         apart = floor((smaller + smaller * ratio) * (100 - percent) / (100 + percent) + 1e-6)
-        held_on_average = smaller / ratio / (apart + 1)
+        code = min(15, ((apart + 1) // 5).bit_length())
+        needed = apart + 1 + ((1 << code) >> 1)
+        held_on_average = smaller / ratio / needed
         least = 2 if held_on_average >= 6 else 1
-        weak = (apart + 1) * exp(-held_on_average) * (1 + held_on_average * (least - 1))
+        weak = needed * exp(-held_on_average) * (1 + held_on_average * (least - 1))
         spare = ceil(weak + 4 * sqrt(weak))
         for sketch in range(_SKETCHES):
-            values, held = _blocks(_salted(found, sketch + 1), apart + 1 + spare)
+            values, held = _blocks(_salted(found, sketch + 1), needed + spare)
             values = _salted(values + mix(np.arange(1, len(values) + 1, dtype=np.uint64)), 100 * (band + 10) + sketch)
+            values = values >> np.uint64(8) << np.uint64(8) | np.uint64(code << 4 | (band & 1) << 3 | sketch)
             keys.append(values[held >= least])
             if np.count_nonzero(held < least) <= spare:
                 break
@@ -99,6 +107,12 @@ def join_keys(found: np.ndarray, percent: int) -> np.ndarray:
     return np.unique(np.concatenate(keys))
 
 
+def may_leave_out(key: Column) -> Column:
+    """How many of a set's values of this one's kind are more than linked sets need."""
+    code = F.shiftright(key, 4).bitwiseAND(F.lit(15)).cast("int")
+    return F.floor(F.pow(F.lit(2.0), code - 1))
+
+
 def sketches(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
     """(id, n, set_id) of each document; equal sets have equal ids."""
 
@@ -201,10 +215,13 @@ def find_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     )
 
     # Each set points to the smallest one with an equal block; groups of these hold all links.
-    so_far = Window.partitionBy("key").orderBy("set_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    in_block = F.min("set_id").over(so_far)
+    in_block = Window.partitionBy("key")
     keys = set_keys(docs, text, size, percent).select("set_id", F.explode("keys").alias("key"))
-    leads = keys.select(F.col("set_id").alias("a"), in_block.alias("b"))
+    shared = keys.withColumns({"low": F.min("set_id").over(in_block), "high": F.max("set_id").over(in_block), "times": F.count("key").over(in_block)})
+    commonest = Window.partitionBy("set_id", F.col("key").bitwiseAND(F.lit(15))).orderBy(F.desc("times"), "key")
+    ranked = shared.where("low < high").select("set_id", "key", F.dense_rank().over(commonest).alias("place"))
+    kept = ranked.where(F.col("place") > may_leave_out(F.col("key")))
+    leads = kept.select(F.col("set_id").alias("a"), F.min("set_id").over(in_block).alias("b"))
     groups = link_components(leads.where("a <> b")).withColumnRenamed("node", "set_id").withColumnRenamed("component", "cluster")
     near = groups.join(sets, "set_id")
     parts = near.groupBy("cluster").agg(F.ceil(F.sum("n") * 2 / TASK_SHINGLES).cast("int").alias("parts"))
