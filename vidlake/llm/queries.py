@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidlake.llm import (
+    alignment,
     cotraining,
     language_id,
     mixing,
@@ -18,6 +19,7 @@ from vidlake.llm import (
     token_counts,
     token_store,
     vector_search,
+    whitening,
 )
 from vidlake.llm.words import words
 from vidlake.session import new_scratch_dir
@@ -96,3 +98,17 @@ def run_pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "context", "step"
     )
+
+
+def run_align_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the ids of a byte-level and a piece tokenizer line up in every document."""
+    first, second = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return alignment.align_documents(documents(spark, tables_dir), first, second)
+
+
+def run_whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 32 strongest whitened components of every embedding, one row each."""
+    found = whitening.whiten(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), components=32)
+    entry = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "c")
+    found = found.select("vec_id", "n", F.col("deviation").cast("long").alias("deviation"), "identity_error", entry)
+    return found.select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "c.whitened", "c.explained", "identity_error")
