@@ -14,10 +14,9 @@ from __future__ import annotations
 
 import os
 import re
-from collections import Counter
 from collections.abc import Iterator
 from hashlib import sha256
-from itertools import accumulate, product
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,20 +29,18 @@ from vidlake.session import new_scratch_dir
 
 WORD_GAP = re.compile(r"(?<=[\w!-~]) (?=[\w!-~])")
 REMEMBERED_LETTERS = 4_000_000
+LARGE_GROUP = 400
 BATCH_LETTERS = 2_000_000
 CHUNK_PAIRS = 3_000_000
 BLOCK_PAIRS = 4096
 
 
-def cut_groups(first: list[int], second: list[int], first_sizes: list[int], second_sizes: list[int]) -> list[tuple[list[int], list[int]]]:
-    """Slices of both id lists between the byte offsets at which tokens of both end."""
-    ends = {end: at for at, end in enumerate(accumulate(map(first_sizes.__getitem__, first)), 1)}
-    others = {end: at for at, end in enumerate(accumulate(map(second_sizes.__getitem__, second)), 1)}
-    groups, a, b = [], 0, 0
-    for end in sorted(ends.keys() & others.keys()):
-        groups.append((first[a : ends[end]], second[b : others[end]]))
-        a, b = ends[end], others[end]
-    return groups
+def common_cuts(first_ends: list[int], second_ends: list[int]) -> tuple[list[int], list[int]]:
+    """How many tokens of each side lie before every byte offset at which tokens of both end."""
+    ends = {end: at for at, end in enumerate(first_ends, 1)}
+    others = {end: at for at, end in enumerate(second_ends, 1)}
+    common = sorted(ends.keys() & others.keys())
+    return [*map(ends.__getitem__, common)], [*map(others.__getitem__, common)]
 
 
 def _byte_values() -> dict[str, int]:
@@ -62,43 +59,74 @@ class WordAligner:
 
         self.first, self.second = Tokenizer.from_file(byte_level_path), SentencePieceProcessor(model_file=pieces_path)
         self.first.encode_special_tokens = True
-        byte_of, vocabulary = _byte_values(), self.first.get_vocab()
-        names = {i: name for name, i in vocabulary.items()}
-        self.first_bytes = [bytes(byte_of.get(c, 0) for c in names.get(i, "")) for i in range(max(names, default=-1) + 1)]
+        byte_of, names = _byte_values(), {i: name for name, i in self.first.get_vocab().items()}
         pieces = [self.second.id_to_piece(i) for i in range(len(self.second))]
+        self.first_bytes = [bytes(byte_of.get(c, 0) for c in names.get(i, "")) for i in range(max(names, default=-1) + 1)]
         self.second_bytes = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
-        self.first_sizes, self.second_sizes = [*map(len, self.first_bytes)], [*map(len, self.second_bytes)]
+        self.sizes = [np.array([*map(len, values)], np.int64) for values in (self.first_bytes, self.second_bytes)]
+        # Each id as text, followed by a comma or by what ends its side of a group.
+        self.signs = [f"{i}{sign}" for values, end in ((names, "|"), (pieces, ";")) for i in range(len(values)) for sign in (",", end)]
         self.splits = not any("▁" in p.lstrip("▁") for p in pieces)
         self.forget()
 
     def forget(self) -> None:
-        self.places, self.letters = {}, 0
-        self.shown, self.numbers, self.starts, self.pairs, self.times = [], [], [0], [], []
+        self.places, self.shown, self.letters = {}, [], 0
+        self.numbers, self.starts = np.zeros((0, 4), np.int64), np.zeros(1, np.int64)
+        self.pairs, self.times = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def words(self, text: str) -> list[str]:
         return WORD_GAP.split(text) if self.splits else [text]
 
     def learn(self, words: list[str]) -> None:
-        """Align words not met so far, each as it stands behind a space."""
+        """Align words not met so far, each as it stands behind a space, as one text."""
         spaced = [f" {w}" for w in words]
-        encoded = self.first.encode_batch_fast(spaced, add_special_tokens=False)
-        for word, whole, a, second in zip(words, map(str.encode, spaced), encoded, self.second.encode(words, num_threads=1)):
-            first = a.ids
-            self.places[word], self.letters = len(self.numbers), self.letters + len(word) + 20
-            same = whole == b"".join(map(self.second_bytes.__getitem__, second)) == b"".join(map(self.first_bytes.__getitem__, first))
-            groups = cut_groups(first, second, self.first_sizes, self.second_sizes) if same else []
-            links = Counter()
-            for ids, others in groups:
-                if len(ids) == len(others) == 1:
-                    links[ids[0] * len(self.second_sizes) + others[0]] += 1
-                else:
-                    for (x, n), (y, m) in product(Counter(ids).items(), Counter(others).items()):
-                        links[x * len(self.second_sizes) + y] += n * m
-            self.shown.append(";".join(f"{','.join(map(str, ids))}|{','.join(map(str, others))}" for ids, others in groups))
-            self.numbers.append((len(first), len(second), len(groups), links.total()) if same else (-1, 0, 0, 0))
-            self.pairs += links.keys()
-            self.times += links.values()
-            self.starts.append(len(self.pairs))
+        whole = [*map(str.encode, spaced)]
+        first = [e.ids for e in self.first.encode_batch_fast(spaced, add_special_tokens=False)]
+        second = self.second.encode(words, num_threads=1)
+        same = self._unchanged(whole, first, self.first_bytes) & self._unchanged(whole, second, self.second_bytes)
+        first, second = ([ids if ok else [] for ids, ok in zip(side, same)] for side in (first, second))
+        a_counts, b_counts = (np.fromiter(map(len, side), np.int64, len(words)) for side in (first, second))
+        a, b = (np.fromiter(chain.from_iterable(side), np.int64, n.sum()) for side, n in ((first, a_counts), (second, b_counts)))
+        a_ends, b_ends = (np.array(cuts, np.int64) for cuts in common_cuts(self.sizes[0][a].cumsum().tolist(), self.sizes[1][b].cumsum().tolist()))
+        a_starts, b_starts = (np.concatenate([[0], ends[:-1]]).astype(np.int64)[: len(ends)] for ends in (a_ends, b_ends))
+        owner = np.repeat(np.arange(len(words)), a_counts)[a_ends - 1]
+        of_word, pairs, times = self._links(a, b, a_starts, a_ends, b_starts, b_ends, owner)
+
+        count = lambda at, weights=None: np.bincount(at, weights, len(words)).astype(np.int64)
+        numbers = np.stack([np.where(same, a_counts, -1), b_counts, count(owner), count(owner, (a_ends - a_starts) * (b_ends - b_starts))], axis=1)
+        signs = np.empty(len(a) + len(b), np.int64)
+        signs[np.arange(len(a)) + np.repeat(b_starts, a_ends - a_starts)] = 2 * a
+        signs[np.arange(len(b)) + np.repeat(a_ends, b_ends - b_starts)] = 2 * (b + len(self.sizes[0]))
+        signs[a_ends + b_starts - 1] += 1
+        signs[a_ends + b_ends - 1] += 1
+        shown, ends = [*map(self.signs.__getitem__, signs.tolist())], (a_counts + b_counts).cumsum().tolist()
+        self.places.update(zip(words, range(len(self.shown), len(self.shown) + len(words))))
+        self.shown += ["".join(shown[at:end]) for at, end in zip([0, *ends], ends)]
+        self.letters += sum(map(len, words))
+        self.numbers = np.concatenate([self.numbers, numbers])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + count(of_word).cumsum()])
+        self.pairs, self.times = np.concatenate([self.pairs, pairs]), np.concatenate([self.times, times])
+
+    @staticmethod
+    def _unchanged(whole: list[bytes], ids: list[list[int]], values: list[bytes]) -> np.ndarray:
+        """Whether each word's tokens spell it."""
+        return np.fromiter((b"".join(map(values.__getitem__, own)) == word for word, own in zip(whole, ids)), bool, len(whole))
+
+    def _links(self, a, b, a_starts, a_ends, b_starts, b_ends, owner) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(word, id pair, times) of all links in the groups, words in order.  Large groups count each different pair once."""
+        wide, sizes = b_ends - b_starts, (a_ends - a_starts) * (b_ends - b_starts)
+        large = np.flatnonzero(sizes > LARGE_GROUP)
+        sizes[large] = 0
+        group = np.repeat(np.arange(len(sizes)), sizes)
+        at = _slices(np.zeros_like(sizes), sizes)
+        pairs = a[a_starts[group] + at // wide[group]] * len(self.sizes[1]) + b[b_starts[group] + at % wide[group]]
+        found = [(owner[group], pairs, np.ones_like(pairs))]
+        for g in large:
+            (x, n), (y, m) = (np.unique(ids[s[g] : e[g]], return_counts=True) for ids, s, e in ((a, a_starts, a_ends), (b, b_starts, b_ends)))
+            found.append((np.full(len(x) * len(y), owner[g]), np.add.outer(x * len(self.sizes[1]), y).ravel(), np.outer(n, m).ravel()))
+        words, pairs, times = map(np.concatenate, zip(*found))
+        order = np.argsort(words, kind="stable") if len(large) else slice(None)
+        return words[order], pairs[order], times[order]
 
 
 def _slices(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -121,15 +149,15 @@ def align_batch(texts: list[str | None], aligner: WordAligner) -> Iterator[tuple
         aligner.forget()
     split = [aligner.words(t) if t else [] for t in texts]
     aligner.learn([w for w in dict.fromkeys(w for words in split for w in words) if w not in aligner.places])
-    places = [np.fromiter(map(aligner.places.__getitem__, words), np.int64, len(words)) for words in split]
-    numbers, starts = np.array(aligner.numbers, np.int64).reshape(-1, 4), np.array(aligner.starts)
-    pairs, times = np.array(aligner.pairs, np.int64), np.array(aligner.times, np.int64)
+    places = [np.array([*map(aligner.places.__getitem__, words)], np.int64) for words in split]
+    numbers, starts, pairs, times = aligner.numbers, aligner.starts, aligner.pairs, aligner.times
+    sizes = np.diff(starts)
     for words in places:
         if len(words) and (found := numbers[words]).min() >= 0:
-            shown = ";".join(map(aligner.shown.__getitem__, words.tolist()))
+            shown = "".join(map(aligner.shown.__getitem__, words.tolist()))[:-1]
             different, count = np.unique(words, return_counts=True)
             at = _slices(starts[different], starts[different + 1])
-            linked = _summed(pairs[at], times[at] * np.repeat(count, np.diff(starts)[different]))
+            linked = _summed(pairs[at], times[at] * np.repeat(count, sizes[different]))
             yield (*found.sum(axis=0).tolist(), sha256(shown.encode()).hexdigest()), *linked
         else:
             yield (0, 0, 0, 0, ""), pairs[:0], times[:0]

@@ -13,6 +13,7 @@ from vidlake.llm import (
     language_id,
     mixing,
     near_duplicates,
+    near_vectors,
     packing,
     quality_rules,
     substring_dedup,
@@ -112,3 +113,8 @@ def run_whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     entry = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "c")
     found = found.select("vec_id", "n", F.col("deviation").cast("long").alias("deviation"), "identity_error", entry)
     return found.select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "c.whitened", "c.explained", "identity_error")
+
+
+def run_near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five vectors found nearest to every fiftieth one, by angle."""
+    return near_vectors.nearest_by_angle(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), F.col("vec_id") % 50 == 0, k=5)
