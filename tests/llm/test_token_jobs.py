@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from vidlake.llm import packing, token_store, vector_search
+from vidlake.llm import packing, token_counts, token_store, vector_search
 from vidlake.llm.token_counts import WordTrie, count_tokens
 from vidlake.llm.tokens import encode, word_ids
 from vidlake.session import new_scratch_dir
@@ -62,7 +62,7 @@ def test_perfect_hash_fills_its_slots():
     assert sorted(token_store.PerfectHash.build(keys).slots(keys)) == list(range(len(keys)))
 
 
-def test_trie_counts_match_a_search_of_all_segmentations(docs):
+def test_trie_counts_match_a_search_of_all_segmentations(docs, monkeypatch):
     scores = {"▁": -2.0, "a": -2.5, "b": -2.6, "ab": -3.0, "▁ab": -4.1, "ba": -3.3, "aba": -5.0, "bab": -4.2}
 
     def best(word, trie):
@@ -76,7 +76,12 @@ def test_trie_counts_match_a_search_of_all_segmentations(docs):
                 options.append((scores[word[:end]] + rest[0], rest[1] - 1))
         return max(options)
 
-    trie = WordTrie(scores)
+    trie, short = WordTrie(scores), WordTrie(scores)
+    long = "abbabéabab" * 2000
+    whole = short.counts[long.encode()]
+    assert short.nodes == 0  # a very long word isn't kept
+    monkeypatch.setattr(token_counts, "LONGEST_STORED", 10**6)
+    assert trie.counts[long.encode()] == whole
     for word in ("a", "ab", "abab", "babab", "aébb", "abba", "ab", "bbbabaab"):
         assert trie.counts[word.encode()] == -best("▁" + word, trie)[1]
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")

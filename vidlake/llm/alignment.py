@@ -12,9 +12,11 @@ documents, Spark adds the chunks' counts, and each chunk's documents get the tot
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
+from functools import cache
 from hashlib import sha256
 from itertools import chain
 
@@ -28,6 +30,9 @@ from vidlake.llm.words import map_rows, utf8
 from vidlake.session import new_scratch_dir
 
 WORD_GAP = re.compile(r"(?<=[\w!-~]) (?=[\w!-~])")
+# How byte-level vocabularies of this kind part a text before they merge bytes.
+PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+COMMON_LETTERS = re.compile(r"[\t\n\r -~\xa1-\u024f]*")
 REMEMBERED_LETTERS = 4_000_000
 LARGE_GROUP = 400
 BATCH_LETTERS = 2_000_000
@@ -67,8 +72,31 @@ class WordAligner:
         # Each id as text, followed by a comma or by what ends its side of a group.
         self.signs = [f"{i}{sign}" for values, end in ((names, "|"), (pieces, ";")) for i in range(len(values)) for sign in (",", end)]
         self.splits = not any("▁" in p.lstrip("▁") for p in pieces)
+        self.merge = self._merger(byte_of)
         self.forget()
 
+    def _merger(self, byte_of: dict[str, int]):
+        """A faster encoder of the same vocabulary, if its ids follow the order of its merges; else None."""
+        from tiktoken import Encoding
+
+        file = json.loads(self.first.to_str())
+        added = {t["id"] for t in file["added_tokens"]}
+        vocabulary = {name: i for name, i in file["model"]["vocab"].items() if i not in added}
+        made = [vocabulary["".join(m)] for m in (m.split() if isinstance(m, str) else m for m in file["model"]["merges"])]
+        before = file["pre_tokenizer"] or {}
+        plain = before.get("type") == "ByteLevel" and before.get("use_regex") and not before.get("add_prefix_space") and not file["normalizer"]
+        if not plain or made != sorted(made) or len(made) + 256 != len(vocabulary):
+            return None
+        ranks = {self.first_bytes[i]: i for i in vocabulary.values()}
+        return Encoding("parts", pat_str=PARTS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    def _first_ids(self, spaced: list[str]) -> list[list[int]]:
+        if self.merge is None:
+            return [e.ids for e in self.first.encode_batch_fast(spaced, add_special_tokens=False)]
+        ids = [self.merge(w) if COMMON_LETTERS.fullmatch(w) else None for w in spaced]
+        rest = iter(self.first.encode_batch_fast([w for w, own in zip(spaced, ids) if own is None], add_special_tokens=False))
+        return [next(rest).ids if own is None else own for own in ids]
+
     def forget(self) -> None:
         self.places, self.shown, self.letters = {}, [], 0
         self.numbers, self.starts = np.zeros((0, 4), np.int64), np.zeros(1, np.int64)
@@ -81,9 +109,9 @@ class WordAligner:
         """Align words not met so far, each as it stands behind a space, as one text."""
         spaced = [f" {w}" for w in words]
         whole = [*map(str.encode, spaced)]
-        first = [e.ids for e in self.first.encode_batch_fast(spaced, add_special_tokens=False)]
-        second = self.second.encode(words, num_threads=1)
-        same = self._unchanged(whole, first, self.first_bytes) & self._unchanged(whole, second, self.second_bytes)
+        first, second = self._first_ids(spaced), self.second.encode(words, num_threads=1)
+        same = np.fromiter((b"".join(map(self.second_bytes.__getitem__, own)) == word for word, own in zip(whole, second)), bool, len(words))
+        same &= np.fromiter((b"".join(map(self.first_bytes.__getitem__, own)) == word for word, own in zip(whole, first)), bool, len(words))
         first, second = ([ids if ok else [] for ids, ok in zip(side, same)] for side in (first, second))
         a_counts, b_counts = (np.fromiter(map(len, side), np.int64, len(words)) for side in (first, second))
         a, b = (np.fromiter(chain.from_iterable(side), np.int64, n.sum()) for side, n in ((first, a_counts), (second, b_counts)))
@@ -107,11 +135,6 @@ class WordAligner:
         self.starts = np.concatenate([self.starts, self.starts[-1] + count(of_word).cumsum()])
         self.pairs, self.times = np.concatenate([self.pairs, pairs]), np.concatenate([self.times, times])
 
-    @staticmethod
-    def _unchanged(whole: list[bytes], ids: list[list[int]], values: list[bytes]) -> np.ndarray:
-        """Whether each word's tokens spell it."""
-        return np.fromiter((b"".join(map(values.__getitem__, own)) == word for word, own in zip(whole, ids)), bool, len(whole))
-
     def _links(self, a, b, a_starts, a_ends, b_starts, b_ends, owner) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(word, id pair, times) of all links in the groups, words in order.  Large groups count each different pair once."""
         wide, sizes = b_ends - b_starts, (a_ends - a_starts) * (b_ends - b_starts)
@@ -129,6 +152,11 @@ class WordAligner:
         return words[order], pairs[order], times[order]
 
 
+@cache
+def _aligner(byte_level_path: str, pieces_path: str) -> WordAligner:
+    return WordAligner(byte_level_path, pieces_path)
+
+
 def _slices(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The positions from each start to its end, one after the other."""
     sizes = ends - starts
@@ -198,7 +226,7 @@ def align_documents(docs: DataFrame, byte_level_path: str, pieces_path: str, key
 
     def link(rows: Iterator[tuple]) -> Iterator[tuple]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        aligner, held, size = WordAligner(byte_level_path, pieces_path), [], 0
+        aligner, held, size = _aligner(byte_level_path, pieces_path), [], 0
         chunk = TaskContext.get().partitionId() << 32
 
         def chunk_rows() -> Iterator[tuple]:
@@ -220,6 +248,7 @@ def align_documents(docs: DataFrame, byte_level_path: str, pieces_path: str, key
                 if size > CHUNK_PAIRS:
                     yield from chunk_rows()
                     held, size, chunk = [], 0, chunk + 1
+        aligner.forget()
         if held:
             yield from chunk_rows()
 

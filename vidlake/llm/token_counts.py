@@ -21,9 +21,11 @@ from vidlake.llm.tokens import WordMemory
 from vidlake.llm.words import map_rows, utf8
 
 MOST_NODES = 500_000
+LONGEST_STORED = 1000
 WORD_START = "▁"
 
 
+@cache
 def load_scores(path: str) -> dict[str, float]:
     """Unigram log scores of a sentencepiece model's pieces.
 
@@ -51,35 +53,40 @@ class WordTrie:
         self.nodes = 0
         self.counts = WordMemory(lambda word: self._insert(WORD_START + word.decode()))
 
+    def _best(self, word: str, end: int, path: list[tuple[float, int]]) -> tuple[float, int]:
+        """(score, -tokens) of the first ``end`` letters; ``path`` ends with those of all shorter prefixes that matter."""
+        score, tokens = path[-1]
+        size = len(word[end - 1].encode())
+        best = (score + size * self.byte, tokens - size)
+        longest = self.reach.get(word[max(0, end - 2) : end], 1)
+        for start in range(max(0, end - longest), end):
+            piece = self.scores.get(word[start:end])
+            if piece is not None:
+                score, tokens = path[start - end]
+                best = max(best, (score + piece, tokens - 1))
+        return best
+
     def _insert(self, word: str) -> int:
-        """Walk down the trie, scoring the prefixes that no earlier word had: (score, -tokens)."""
+        """Walk down the trie, scoring the prefixes that no earlier word had.  Very long words leave no nodes."""
+        path = [(0.0, 0)]
+        if len(word) > LONGEST_STORED:
+            most = max(self.reach.values(), default=1)
+            for end in range(1, len(word) + 1):
+                path = [*path[-most:], self._best(word, end, path)]
+            return -path[-1][1]
         if self.nodes >= MOST_NODES:
             self.root, self.nodes = {}, 0
-        children, path = self.root, [(0.0, 0)]
+        children = self.root
         for end, letter in enumerate(word, start=1):
             node = children.get(letter)
             if node is None:
-                score, tokens = path[-1]
-                size = len(letter.encode())
-                best = (score + size * self.byte, tokens - size)
-                longest = self.reach.get(word[max(0, end - 2) : end], 1)
-                for start in range(max(0, end - longest), end):
-                    piece = self.scores.get(word[start:end])
-                    if piece is not None:
-                        score, tokens = path[start]
-                        best = max(best, (score + piece, tokens - 1))
-                node = children[letter] = (best, {})
+                node = children[letter] = (self._best(word, end, path), {})
                 self.nodes += 1
             path.append(node[0])
             children = node[1]
         return -path[-1][1]
 
 
-@cache
-def _trie(path: str) -> WordTrie:
-    return WordTrie(load_scores(path))
-
-
 def count_tokens(docs: DataFrame, model: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, n_words, n_tokens) of every whole text.
 
@@ -87,7 +94,7 @@ def count_tokens(docs: DataFrame, model: str, key: str = "doc_id", text: str = "
     """
 
     def count(rows: Iterator[tuple]) -> Iterator[tuple]:
-        trie = _trie(model)
+        trie = WordTrie(load_scores(model))
         for doc, content in rows:
             found = content.split()
             yield doc, len(found), sum(map(trie.counts.__getitem__, found))

@@ -1,8 +1,8 @@
 """Token ids of whole texts from a public tokenizer file, as little-endian unsigned 32-bit numbers.
 
 The word-level tokenizers used here never join what white space parts, so a text's ids are its
-words' ids in order.  Each Python process remembers what it found for the words it met, which makes
-frequent words one dictionary look-up.
+words' ids in order.  Each task remembers what it found for the words it met, which makes frequent words one
+dictionary look-up.
 """
 
 from __future__ import annotations
@@ -12,19 +12,23 @@ from collections.abc import Callable
 from functools import cache
 from typing import Any
 
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 250_000
+LONGEST_REMEMBERED = 100
 
 
 class WordMemory(dict):
     """Word -> ``find(word)``, for at least the latest ``REMEMBERED_WORDS`` different words.
 
-    A full memory becomes the old one, from which words come back as they are met again.
+    A full memory becomes the old one, from which words come back as they are met again.  Words of over
+    ``LONGEST_REMEMBERED`` bytes are found anew each time, so the memory's size is bounded in bytes too.
     """
 
     def __init__(self, find: Callable[[bytes], Any]) -> None:
         self.find, self.old = find, {}
 
     def __missing__(self, word: bytes) -> Any:
+        if len(word) > LONGEST_REMEMBERED:
+            return self.find(word)
         if len(self) >= REMEMBERED_WORDS:
             self.old = dict(self)
             self.clear()
@@ -67,10 +71,12 @@ class WordEncoder:
         return self.whole(word)
 
 
-@cache
+_encoder = cache(WordEncoder)
+
+
 def word_ids(path: str) -> WordMemory:
-    """This process's memory of words' ids under the tokenizer file."""
-    return WordMemory(WordEncoder(path))
+    """A new memory of words' ids under the tokenizer file, which this process reads once."""
+    return WordMemory(_encoder(path))
 
 
 def encode(text: bytes, ids: WordMemory, end_id: int) -> bytes:
