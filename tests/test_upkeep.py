@@ -9,6 +9,7 @@ from conftest import spark_rows
 from pyspark.sql import functions as F
 
 from vidlake.plans import ingest, lake, migrate, models, reports, upkeep
+from vidlake.plans.warehouse import migrate_new_documents, scratch_database
 from vidlake.session import new_scratch_dir
 from vidlake.sources import TableSet, TableStore
 from vidlake.streaming import comments as stream_comments
@@ -41,32 +42,35 @@ def test_refresh_loads_everything_once(spark, tiny):
 
 
 def test_purged_videos_leave_nothing_and_do_not_return(spark, sf_small):
-    store, responses = migrate.scratch_warehouse(spark, sf_small), TableSet(spark, sf_small).video_responses
+    stored = scratch_database(spark, sf_small, ["lake_harvests", "videos", "comments"])
+    responses = TableSet(spark, sf_small).video_responses
     # The generated responses rarely withdraw a video, so the test withdraws two that are stored.
-    known = [r.video_id for r in store.read("videos").orderBy("video_id").limit(2).collect()]
+    known = [r.video_id for r in stored.videos.orderBy("video_id").limit(2).collect()]
     gone = responses.where(F.col("error").isNull() & F.col("response").isNotNull()).limit(1).withColumn("harvest_seq", F.lit(2**62))
     gone = gone.withColumn("response", F.col("response").withField("items", F.lit(None).cast(responses.schema["response"].dataType["items"].dataType)))
     gone = gone.withColumn("request_id", F.explode(F.array(*map(F.lit, known))))
     responses = responses.unionByName(gone.select(*responses.columns))
-    documents, videos = store.read("lake_harvests").count(), store.read("videos").count()
-    purged = upkeep.purge_removed_videos(store, responses).collect()
+    documents, videos, files = stored.lake_harvests.count(), stored.videos.count(), set(stored.spark.table(stored.name_of("videos")).inputFiles())
+    purged = upkeep.purge_removed_videos(stored, responses).collect()
     assert set(known) <= {r.video_id for r in purged}
-    assert store.read("videos").count() == videos - sum(r.video_rows for r in purged)
-    assert store.read("lake_harvests").count() == documents
-    assert upkeep.purge_removed_videos(store, responses).count() == 0
-    migrate.migrate_lake(store, store.read("lake_harvests"))
+    assert stored.videos.count() == videos - sum(r.video_rows for r in purged)
+    assert stored.lake_harvests.count() == documents
+    assert files & set(stored.spark.table(stored.name_of("videos")).inputFiles())  # slices without a gone video keep their files
+    assert upkeep.purge_removed_videos(stored, responses).count() == 0
+    migrate_new_documents(stored)
     ids = [r.video_id for r in purged]
-    assert store.read("videos").where(F.col("video_id").isin(ids)).count() == 0
-    assert store.read("comments").where(F.col("video_id").isin(ids)).count() == 0
+    assert stored.videos.where(F.col("video_id").isin(ids)).count() == 0
+    assert stored.comments.where(F.col("video_id").isin(ids)).count() == 0
 
 
 def test_erased_author_is_gone_from_lake_and_warehouse(spark, tiny):
-    store = migrate.scratch_warehouse(spark, tiny)
-    author = store.read("comments").where("comment_author <> ''").groupBy("comment_author").count().orderBy(F.desc("count")).first()[0]
-    in_lake = lake.flatten_lake_comments(store.read("lake_harvests"))
+    stored = scratch_database(spark, tiny, ["lake_harvests", "comments"])
+    author = stored.comments.where("comment_author <> ''").groupBy("comment_author").count().orderBy(F.desc("count")).first()[0]
+    want = _sorted(stored.comments.where(F.col("comment_author").isNull() | (F.col("comment_author") != author)))
+    in_lake = lake.flatten_lake_comments(stored.lake_harvests)
     others = in_lake.where(~F.col("comment_author").eqNullSafe(F.lit(author))).count()
-    assert upkeep.erase_author(store, author).where(F.col("comment_author") == author).count() == 0
-    left = lake.flatten_lake_comments(store.read("lake_harvests"))
+    assert _sorted(upkeep.erase_author(stored, author)) == want
+    left = lake.flatten_lake_comments(stored.lake_harvests)
     assert left.count() == others and left.where(F.col("comment_author") == author).count() == 0
 
 

@@ -1,7 +1,6 @@
 """Jobs that change stored tables: the whole refresh, removals, and the stored channel-name history.
 
-Each job works on a :class:`TableStore`, one atomic commit per table.  A run stopped between two commits is
-mended by running the job again: what was already committed is found done.
+A run stopped between two commits is mended by running the job again: what was already committed is found done.
 """
 
 from __future__ import annotations
@@ -10,14 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidlake.operators.nesting import explode_comments, explode_videos
-from vidlake.plans.analytics import erase_author_comments, erase_author_from_lake
+from vidlake.plans.analytics import erase_author_from_lake
 from vidlake.plans.ingest import harvest_to_lake, quarantine_rejects
 from vidlake.plans.lake import channel_name_versions, merge_name_history
 from vidlake.plans.migrate import migrate_lake, scratch_warehouse
 from vidlake.plans.reports import REPORTS
-from vidlake.session import new_scratch_dir, scratch_root
+from vidlake.plans.warehouse import scratch_database
+from vidlake.session import new_scratch_dir
 from vidlake.sources.store import StoredTables, TableStore
 from vidlake.sources.tables import TableSet
+from vidlake.sources.warehouse import Warehouse
 
 
 # ---- landed responses -> lake -> warehouse -> reports -------------------------------------------
@@ -46,52 +47,54 @@ def gone_videos(video_responses: DataFrame) -> DataFrame:
     return latest.where(~F.col("last.served")).select("video_id", F.col("last.harvest_seq").alias("gone_harvest_seq"))
 
 
-def purge_removed_videos(store: TableStore, video_responses: DataFrame) -> DataFrame:
+def purge_removed_videos(warehouse: Warehouse, video_responses: DataFrame) -> DataFrame:
     """Delete gone videos and their comments from lake and warehouse; returns what each one had stored.
 
-    Documents stay, even without videos.  The lake is rewritten first, so no later load can bring a video back.
+    Only partitions that hold something of a gone video are rewritten.  Documents stay, even without videos.  The lake
+    comes first, so no later load can bring a video back.
     """
-    scratch_root(store.spark)
     gone = gone_videos(video_responses).checkpoint()
     ids = gone.select("video_id")
-    with store.writer_lock():
-        lake, videos, comments = (store.read(name) for name in ("lake_harvests", "videos", "comments"))
-        lake_videos = explode_videos(lake, ["Video_Id"]).select("harvest_seq", F.col("Video_Id").alias("video_id"))
-        # A comment element belongs to the video that holds it and to the one that it names.
-        owners = F.array_distinct(F.array("parent_video_id", "Video_ID"))
-        lake_comments = explode_comments(lake, ["Video_ID"]).select("harvest_seq", F.explode(owners).alias("video_id"))
-        stored = {"video_rows": videos, "comment_rows": comments, "lake_videos": lake_videos, "lake_comments": lake_comments}
-        found = None
-        for name, rows in stored.items():
-            counts = rows.select("video_id").join(ids, "video_id", "left_semi").groupBy("video_id").agg(F.count(F.lit(1)).alias("n"))
-            counts = counts.select("video_id", *(F.when(F.lit(c == name), F.col("n")).otherwise(0).alias(c) for c in stored))
-            found = counts if found is None else found.unionByName(counts)
-        purged = gone.join(found.groupBy("video_id").agg(*(F.sum(c).alias(c) for c in stored)), "video_id").checkpoint()
-        totals = purged.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in stored)).first()
-
-        if totals.lake_videos or totals.lake_comments:
-            touched = lake_videos.union(lake_comments).join(ids, "video_id", "left_semi")
-            touched = touched.groupBy("harvest_seq").agg(F.collect_set("video_id").alias("_gone"))
-            stays = lambda video_id: ~F.coalesce(F.array_contains("_gone", video_id), F.lit(False))
-            kept = F.transform(
-                F.filter("videos", lambda v: stays(v["Video_Id"])),
-                lambda v: v.withField("comments", F.filter(v["comments"], lambda c: stays(c["Video_ID"]))),
-            )
-            kept = F.when(F.col("_gone").isNull(), F.col("videos")).otherwise(kept)
-            store.write("lake_harvests", lake.join(touched, "harvest_seq", "left").select("harvest_seq", "channel", kept.alias("videos")), mode="replace")
-        if totals.comment_rows:
-            store.write("comments", comments.join(ids, "video_id", "left_anti").select(*comments.columns), mode="replace")
-        if totals.video_rows:
-            store.write("videos", videos.join(ids, "video_id", "left_anti").select(*videos.columns), mode="replace")
+    lake = warehouse.read("lake_harvests")
+    lake_videos = explode_videos(lake, ["Video_Id"]).select("harvest_seq", F.col("Video_Id").alias("video_id"))
+    # A comment element belongs to the video that holds it and to the one that it names.
+    owners = F.array_distinct(F.array("parent_video_id", "Video_ID"))
+    lake_comments = explode_comments(lake, ["Video_ID"]).select("harvest_seq", F.explode(owners).alias("video_id"))
+    stored = {"video_rows": warehouse.videos, "comment_rows": warehouse.comments, "lake_videos": lake_videos, "lake_comments": lake_comments}
+    found = None
+    for name, rows in stored.items():
+        counts = rows.select("video_id").join(ids, "video_id", "left_semi").groupBy("video_id").agg(F.count(F.lit(1)).alias("n"))
+        counts = counts.select("video_id", *(F.when(F.lit(c == name), F.col("n")).otherwise(0).alias(c) for c in stored))
+        found = counts if found is None else found.unionByName(counts)
+    purged = gone.join(found.groupBy("video_id").agg(*(F.sum(c).alias(c) for c in stored)), "video_id").checkpoint()
+
+    touched = lake_videos.union(lake_comments).join(ids, "video_id", "left_semi")
+    touched = touched.groupBy("harvest_seq").agg(F.collect_set("video_id").alias("_gone")).checkpoint()
+    stays = lambda video_id: ~F.coalesce(F.array_contains("_gone", video_id), F.lit(False))
+    kept = F.transform(
+        F.filter("videos", lambda v: stays(v["Video_Id"])),
+        lambda v: v.withField("comments", F.filter(v["comments"], lambda c: stays(c["Video_ID"]))),
+    )
+    documents = lake.join(touched, "harvest_seq").select("harvest_seq", "channel", kept.alias("videos"))
+    warehouse.replace("lake_harvests", touched, rows=documents)
+    for name in ("comments", "videos"):
+        warehouse.replace(name, ids, by="video_id")
     return purged
 
 
 # ---- one author's comments -------------------------------------------------------------------------------
-def erase_author(store: TableStore, author: str) -> DataFrame:
-    """Delete an author's comments from lake and warehouse; returns the comments table that remains."""
-    with store.writer_lock():
-        store.write("lake_harvests", erase_author_from_lake(store.read("lake_harvests"), author), mode="replace")
-        return store.write("comments", erase_author_comments(store.read("comments"), author), mode="replace")
+def erase_author(warehouse: Warehouse, author: str) -> DataFrame:
+    """Delete an author's comments from lake and warehouse; returns the comments table that remains.
+
+    Only partitions that hold one of these comments are rewritten.
+    """
+    own = lambda c: F.col(c).eqNullSafe(F.lit(author))
+    lake = warehouse.read("lake_harvests")
+    documents = explode_comments(lake, ["Comment_Author"]).where(own("Comment_Author")).select("harvest_seq").distinct().checkpoint()
+    left = erase_author_from_lake(lake.join(documents, "harvest_seq", "left_semi"), author)
+    warehouse.replace("lake_harvests", documents, rows=left)
+    warehouse.replace("comments", warehouse.comments.where(own("comment_author")).select("comment_id").checkpoint())
+    return warehouse.comments
 
 
 # ---- channel names over time ---------------------------------------------------------------------------------
@@ -105,17 +108,18 @@ def update_name_history(store: TableStore, lake: DataFrame) -> DataFrame:
         return store.write("channel_name_versions", history, mode="replace")
 
 
-# ---- runners: each works on a new store layered over the given tables -------------------------------------
+# ---- runners: each works on a new store or database with the given tables -------------------------------------
 def run_refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return refresh_warehouse(scratch_warehouse(spark, root), TableSet(spark, root))
 
 
 def run_purge_removed_videos(spark: SparkSession, root: str) -> DataFrame:
-    return purge_removed_videos(scratch_warehouse(spark, root), TableSet(spark, root).video_responses)
+    stored = scratch_database(spark, root, ["lake_harvests", "videos", "comments"])
+    return purge_removed_videos(stored, TableSet(spark, root).video_responses)
 
 
 def run_erase_author_comments(spark: SparkSession, root: str) -> DataFrame:
-    return erase_author(scratch_warehouse(spark, root), "@kaka_fan")
+    return erase_author(scratch_database(spark, root, ["lake_harvests", "comments"]), "@kaka_fan")
 
 
 def run_channel_name_versions(spark: SparkSession, root: str) -> DataFrame:

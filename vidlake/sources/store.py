@@ -49,6 +49,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make the folder if it isn't there."""
+    fs, p = _hadoop(spark, path)
+    fs.mkdirs(p)
+
+
 def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
     """Non-null keys held by more than one row (the uniqueness check run before a commit)."""
     return df.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1")
