@@ -29,6 +29,23 @@ def top_k_per_group(
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
+def running_sum(df: DataFrame, order: str, value: str, name: str, partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all rows up to this one by ``order``, whose values are unique.
+
+    Rows are range-partitioned; each partition sums its own and adds the total of those before it, one small row per
+    partition, so no task sees all rows.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    scratch_root(spark)
+    # Totals and sums read this one copy; computed twice, its range borders could differ.
+    placed = df.repartitionByRange(n, order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = placed.groupBy("_part").agg(F.sum(value).alias("_total")).select("_part", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_before"))
+    own = F.sum(value).over(Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return placed.withColumn("_own", own).join(F.broadcast(totals), "_part").select(*df.columns, (F.col("_before") + F.col("_own")).alias(name))
+
+
 def dense_rank_desc(df: DataFrame, column: str, rank_col: str = "rank", partitions: int | None = None) -> DataFrame:
     """Dense rank by ``column`` descending (nulls excluded), without a global single-task window.
 

@@ -16,8 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vidlake.functions.durations import duration_clock, duration_seconds
-from vidlake.session import new_scratch_dir
-from vidlake.sources.schemas import LAKE_HARVESTS
+from vidlake.operators.nesting import SEGMENT_COMMENTS, segment_channel
+from vidlake.operators.topk import running_sum
+from vidlake.session import new_scratch_dir, scratch_root
+from vidlake.sources.schemas import LAKE_HARVESTS, LANDING_KINDS
 from vidlake.sources.store import TableStore
 from vidlake.sources.tables import TableSet
 
@@ -277,44 +279,25 @@ def reject_failed_harvests(
 
 
 # ---- harvest documents -----------------------------------------------------------------------------
-def harvest_documents(
-    requests: DataFrame,
-    channel_responses: DataFrame,
-    playlist_responses: DataFrame,
-    video_responses: DataFrame,
-    comment_responses: DataFrame,
-    max_videos: int | None = MAX_VIDEOS,
-) -> DataFrame:
-    """One nested lake document per accepted harvest: channel, ordered videos, ordered comments."""
-    rejected = reject_failed_harvests(requests, channel_responses, playlist_responses, video_responses, max_videos)
-    channels = ingest_channels(requests, channel_responses).join(rejected.select("harvest_seq"), "harvest_seq", "left_anti")
-    listed = ingest_playlist_items(playlist_responses, max_videos)
-    videos = ingest_videos(video_responses)
-    comments = ingest_comments(comment_responses)
-
-    # Nest comments per (harvest, video) first, then videos per harvest: the children are
-    # aggregated before each join so a video without comments gets [] rather than [null].
-    comment_arrays = comments.groupBy("harvest_seq", "video_id").agg(
-        F.array_sort(
-            F.collect_list(
-                F.struct(
-                    F.col("position").alias("_pos"),
-                    F.col("video_id").alias("Video_ID"),
-                    F.col("comment_id").alias("Comment_Id"),
-                    F.col("comment_text").alias("Comment_Text"),
-                    F.col("comment_author").alias("Comment_Author"),
-                    F.col("comment_published_at").alias("Comment_PublishedAt"),
-                )
-            )
-        ).alias("_c")
+def _comment_struct(*first: Column) -> Column:
+    return F.struct(
+        *first,
+        F.col("video_id").alias("Video_ID"),
+        F.col("comment_id").alias("Comment_Id"),
+        F.col("comment_text").alias("Comment_Text"),
+        F.col("comment_author").alias("Comment_Author"),
+        F.col("comment_published_at").alias("Comment_PublishedAt"),
     )
-    video_rows = (
-        listed.join(channels.select("harvest_seq"), "harvest_seq", "left_semi")
-        .join(videos, ["harvest_seq", "video_id"])
-        .join(comment_arrays, ["harvest_seq", "video_id"], "left")
-    )
-    video_struct = F.struct(
-        F.col("position").alias("_pos"),
+
+
+def _ordered(fields: Column) -> Column:
+    """Grouped structs in order of their first field, ``_pos``, which is then dropped."""
+    return F.transform(F.array_sort(F.collect_list(fields)), lambda x: x.dropFields("_pos"))
+
+
+def _video_struct(comments: Column, *first: Column) -> Column:
+    return F.struct(
+        *first,
         F.col("video_id").alias("Video_Id"),
         F.col("video_name").alias("Video_Name"),
         F.col("video_description").alias("Video_Description"),
@@ -328,38 +311,113 @@ def harvest_documents(
         F.col("duration_seconds").alias("Total_Time"),
         F.col("thumbnail").alias("Thumbnail"),
         F.col("caption_status").alias("Caption_Status"),
-        F.transform(F.coalesce("_c", F.array()), lambda c: c.dropFields("_pos")).alias("comments"),
+        F.coalesce(comments, F.array()).alias("comments"),
     )
-    video_arrays = video_rows.groupBy("harvest_seq").agg(F.array_sort(F.collect_list(video_struct)).alias("_v"))
+
+
+def _channel_struct() -> Column:
+    return F.struct(
+        F.col("channel_name").alias("Channel_Name"),
+        F.col("channel_id").alias("Channel_Id"),
+        F.col("subscribers").alias("Subscribers_Count"),
+        F.col("views").alias("Views"),
+        F.col("description").alias("Channel_Description"),
+        F.col("total_videos").alias("Total_Videos"),
+        F.col("playlist_id").alias("channel_Playlist_Id"),
+    )
+
+
+def _accepted(requests: DataFrame, channel_responses: DataFrame, playlist_responses: DataFrame, video_responses: DataFrame, max_videos: int | None):
+    """Channels of the harvests that aren't rejected, and their listed videos that still exist."""
+    rejected = reject_failed_harvests(requests, channel_responses, playlist_responses, video_responses, max_videos)
+    channels = ingest_channels(requests, channel_responses).join(rejected.select("harvest_seq"), "harvest_seq", "left_anti")
+    listed = ingest_playlist_items(playlist_responses, max_videos).drop("playlist_id").join(channels.select("harvest_seq"), "harvest_seq", "left_semi")
+    return channels, listed.join(ingest_videos(video_responses), ["harvest_seq", "video_id"])
+
+
+def harvest_documents(
+    requests: DataFrame,
+    channel_responses: DataFrame,
+    playlist_responses: DataFrame,
+    video_responses: DataFrame,
+    comment_responses: DataFrame,
+    max_videos: int | None = MAX_VIDEOS,
+) -> DataFrame:
+    """One nested lake document per accepted harvest: channel, ordered videos, ordered comments."""
+    channels, videos = _accepted(requests, channel_responses, playlist_responses, video_responses, max_videos)
+    position = F.col("position").alias("_pos")
+    # Nest comments per (harvest, video) first, then videos per harvest: the children are
+    # aggregated before each join so a video without comments gets [] rather than [null].
+    comments = ingest_comments(comment_responses).groupBy("harvest_seq", "video_id").agg(_ordered(_comment_struct(position)).alias("_c"))
+    video_rows = videos.join(comments, ["harvest_seq", "video_id"], "left")
+    video_arrays = video_rows.groupBy("harvest_seq").agg(_ordered(_video_struct(F.col("_c"), position)).alias("_v"))
     docs = channels.join(video_arrays, "harvest_seq", "left").select(
-        "harvest_seq",
-        F.struct(
-            F.col("channel_name").alias("Channel_Name"),
-            F.col("channel_id").alias("Channel_Id"),
-            F.col("subscribers").alias("Subscribers_Count"),
-            F.col("views").alias("Views"),
-            F.col("description").alias("Channel_Description"),
-            F.col("total_videos").alias("Total_Videos"),
-            F.col("playlist_id").alias("channel_Playlist_Id"),
-        ).alias("channel"),
-        F.transform(F.coalesce("_v", F.array()), lambda v: v.dropFields("_pos")).alias("videos"),
+        "harvest_seq", _channel_struct().alias("channel"), F.coalesce("_v", F.array()).alias("videos")
     )
     return docs.select([F.col(f.name).cast(f.dataType) for f in LAKE_HARVESTS.fields])
 
 
-def harvest_to_lake(lake: TableStore, landed: TableSet, max_videos: int | None = MAX_VIDEOS) -> DataFrame:
-    """Append the documents of accepted harvests not yet in the lake; returns the appended documents."""
-    docs = harvest_documents(
-        landed.harvest_requests,
-        landed.channel_responses,
-        landed.playlist_item_responses,
-        landed.video_responses,
-        landed.comment_thread_responses,
-        max_videos,
+def harvest_segments(
+    requests: DataFrame,
+    channel_responses: DataFrame,
+    playlist_responses: DataFrame,
+    video_responses: DataFrame,
+    comment_responses: DataFrame,
+    max_videos: int | None = MAX_VIDEOS,
+    most: int = SEGMENT_COMMENTS,
+) -> DataFrame:
+    """Accepted harvests as segments of one video and at most ``most`` of its comments.
+
+    They hold what :func:`harvest_documents` puts into one row per harvest, and load into the same tables.  A video with very
+    many comments is spread over as many tasks as it has segments: the video's row is repeated for each of them first, and
+    both sides then meet by harvest, video and segment.
+    """
+    channels, videos = _accepted(requests, channel_responses, playlist_responses, video_responses, max_videos)
+    pages, _ = comment_page_plan(comment_responses)
+    kept = pages.groupBy("harvest_seq", F.col("request_id").alias("video_id")).agg(F.sum("keep").alias("kept"))
+    starts = F.sequence(F.lit(0), F.greatest(F.coalesce("kept", F.lit(0)) - 1, F.lit(0)).cast("int"), F.lit(most))
+    # A document's first segment belongs to its first video, whose place in the list need not be 0.
+    order = F.row_number().over(Window.partitionBy("harvest_seq").orderBy("position")) - 1
+    parts = videos.withColumn("video_from", order).join(kept, ["harvest_seq", "video_id"], "left").withColumn("comment_from", F.explode(starts))
+    blocks = ingest_comments(comment_responses).withColumn("comment_from", (F.floor(F.col("position") / most) * most).cast("int"))
+    blocks = blocks.groupBy("harvest_seq", "video_id", "comment_from").agg(_ordered(_comment_struct(F.col("position").alias("_pos"))).alias("_c"))
+    parts = parts.join(blocks, ["harvest_seq", "video_id", "comment_from"], "left")
+    parts = parts.select("harvest_seq", "video_from", "comment_from", F.array(_video_struct(F.col("_c"))).alias("videos"))
+    whole = channels.select("harvest_seq", _channel_struct().alias("channel")).join(parts, "harvest_seq", "left")
+    whole = whole.withColumns({"video_from": F.coalesce("video_from", F.lit(0)), "comment_from": F.coalesce("comment_from", F.lit(0))})
+    kinds = {f.name: f.dataType for f in LAKE_HARVESTS.fields}
+    return whole.select(
+        "harvest_seq",
+        "video_from",
+        "comment_from",
+        segment_channel(kinds["channel"]).cast(kinds["channel"]).alias("channel"),
+        F.coalesce("videos", F.array()).cast(kinds["videos"]).alias("videos"),
     )
+
+
+LANDED_TABLES = ["harvest_requests", *(name for name, _ in LANDING_KINDS.values())]
+
+
+def landed_of(landed: TableSet, harvests: DataFrame) -> list[DataFrame]:
+    """What has landed for the given harvests, in the order in which the jobs here take the tables.
+
+    The harvests' first and last number reach the scans as a filter, so row groups of others aren't read.
+    """
+    first, last = harvests.agg(F.min("harvest_seq"), F.max("harvest_seq")).first()
+    near = F.lit(False) if first is None else F.col("harvest_seq").between(first, last)
+    return [getattr(landed, name).where(near).join(harvests, "harvest_seq", "left_semi") for name in LANDED_TABLES]
+
+
+def harvest_to_lake(lake: TableStore, landed: TableSet, max_videos: int | None = MAX_VIDEOS) -> DataFrame:
+    """Append the documents of accepted harvests not yet in the lake; returns the appended documents.
+
+    Responses of harvests that the lake holds are dropped at the scans, before anything is parsed or joined.
+    """
+    scratch_root(lake.spark)
     with lake.writer_lock():
-        fresh = docs.join(lake.read("lake_harvests").select("harvest_seq"), "harvest_seq", "left_anti")
-        return lake.write("lake_harvests", fresh, key="harvest_seq")
+        known = lake.read("lake_harvests").select("harvest_seq")
+        new = landed.harvest_requests.select("harvest_seq").join(known, "harvest_seq", "left_anti").distinct().checkpoint()
+        return lake.write("lake_harvests", harvest_documents(*landed_of(landed, new), max_videos), key="harvest_seq")
 
 
 def quarantine_rejects(store: TableStore, landed: TableSet) -> DataFrame:
@@ -374,7 +432,40 @@ def quarantine_rejects(store: TableStore, landed: TableSet) -> DataFrame:
         return store.read("harvest_rejects")
 
 
+# ---- what to harvest next ----------------------------------------------------------------------------
+def plan_reharvests(
+    requests: DataFrame,
+    channel_responses: DataFrame,
+    playlist_responses: DataFrame,
+    video_responses: DataFrame,
+    comment_responses: DataFrame,
+    budget: int = 500,
+) -> DataFrame:
+    """Channels by their last accepted harvest, stalest first, and whether the ones up to here fit into ``budget`` API calls.
+
+    A channel is expected to cost what its last accepted harvest did: one call for each page that was asked for, failed
+    ones too.
+    """
+    responses = [channel_responses, playlist_responses, video_responses, comment_responses]
+    rejected = reject_failed_harvests(requests, *responses[:3]).select("harvest_seq")
+    accepted = requests.join(rejected, "harvest_seq", "left_anti")
+    last = accepted.groupBy("channel_id").agg(F.max("harvest_seq").alias("last_harvest_seq"))
+    asked = F.col("last_harvest_seq").alias("harvest_seq")
+    calls = None
+    for pages in responses:
+        own = pages.select(*PAGE_KEY).join(last.select(asked), "harvest_seq", "left_semi").distinct()
+        own = own.groupBy("harvest_seq").agg(F.count(F.lit(1)).alias("n"))
+        calls = own if calls is None else calls.unionByName(own)
+    calls = calls.groupBy(F.col("harvest_seq").alias("last_harvest_seq")).agg(F.sum("n").alias("calls"))
+    due = running_sum(last.join(calls, "last_harvest_seq").select("channel_id", "last_harvest_seq", "calls"), "last_harvest_seq", "calls", "running_calls")
+    return due.withColumn("planned", F.col("running_calls") <= budget)
+
+
 # ---- runners -------------------------------------------------------------------------------------
+def run_plan_reharvests(spark: SparkSession, root: str) -> DataFrame:
+    return plan_reharvests(*(getattr(TableSet(spark, root), name) for name in LANDED_TABLES))
+
+
 def run_ingest_channels(spark: SparkSession, root: str) -> DataFrame:
     t = TableSet(spark, root)
     return ingest_channels(t.harvest_requests, t.channel_responses)

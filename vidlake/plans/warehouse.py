@@ -7,7 +7,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vidlake.operators.keys import not_in_target
 from vidlake.plans import migrate
+from vidlake.plans.ingest import LANDED_TABLES, harvest_segments
 from vidlake.session import new_scratch_dir
 from vidlake.sources.schemas import WAREHOUSE_KEYS, WAREHOUSE_SCHEMAS
 from vidlake.sources.tables import TableSet
@@ -60,13 +62,8 @@ def new_documents(warehouse: Warehouse) -> DataFrame:
     return documents.join(new.select("harvest_seq"), "harvest_seq", "left_semi").drop(SLICE)
 
 
-def migrate_new_documents(warehouse: Warehouse) -> DataFrame:
-    """Load the lake's new documents into the four tables, insert-only; one row per table with rows added.
-
-    The tables are those that one load of the whole lake would leave, if documents arrive in the order of their harvests.  A
-    load that was stopped takes the same documents again and adds what was missing.
-    """
-    documents = new_documents(warehouse)
+def load_documents(warehouse: Warehouse, documents: DataFrame) -> DataFrame:
+    """Add what the four tables lack of these documents, or segments of documents; one row per table with rows added."""
     loads = {
         "channels": lambda: migrate.new_channels(documents, warehouse.channels),
         "playlists": lambda: migrate.new_playlists(warehouse.channels, warehouse.playlists),
@@ -78,10 +75,68 @@ def migrate_new_documents(warehouse: Warehouse) -> DataFrame:
         if name == "playlists":
             migrate.check_playlist_owners(warehouse.channels, warehouse.playlists)
         added.append((name, warehouse.append(name, load())))
-    documents.select("harvest_seq").write.insertInto(warehouse.name_of(LOADED))
     return warehouse.spark.createDataFrame(added, "table_name string, rows_added long")
 
 
+def migrate_new_documents(warehouse: Warehouse) -> DataFrame:
+    """Load the lake's new documents into the four tables, insert-only; one row per table with rows added.
+
+    The tables are those that one load of the whole lake would leave, if documents arrive in the order of their harvests.  A
+    load that was stopped takes the same documents again and adds what was missing.
+    """
+    documents = new_documents(warehouse)
+    added = load_documents(warehouse, documents)
+    documents.select("harvest_seq").write.insertInto(warehouse.name_of(LOADED))
+    return added
+
+
+def migrate_landed_segments(warehouse: Warehouse, landed: TableSet) -> DataFrame:
+    """Load landed responses through bounded segments; the tables are those that whole documents would give.
+
+    No row or task ever holds all comments of a video, however many there are.
+    """
+    place = new_scratch_dir(warehouse.spark, "segments")
+    harvest_segments(*(getattr(landed, name) for name in LANDED_TABLES)).write.parquet(place)
+    return load_documents(warehouse, warehouse.spark.read.parquet(place))
+
+
+# ---- harvests that should never have been stored ----------------------------------------------------------
+def withdraw_harvests(warehouse: Warehouse, harvests: DataFrame, given: TableSet) -> DataFrame:
+    """Take harvests out of the lake, and out of the tables what only they had brought; one row per table.
+
+    ``given`` holds the rows that didn't come from the lake; they stay as they are.  A key that a remaining document holds too takes
+    its values from the first of those.  Withdrawing the same harvests again changes nothing.
+    """
+    harvests = harvests.select("harvest_seq").distinct().checkpoint()
+    lake, firsts = warehouse.read("lake_harvests"), {"channels": migrate.first_channels, "videos": migrate.first_videos, "comments": migrate.first_comments}
+    bad, rest = (lake.join(harvests, "harvest_seq", how) for how in ("left_semi", "left_anti"))
+    changes = {}
+    for name, first in firsts.items():
+        key = KEYS[name]
+        touched = not_in_target(first(bad).select(key), getattr(given, name), key).checkpoint()
+        changes[name] = touched, first(rest).join(touched, key, "left_semi").checkpoint()
+    # A playlist row belongs to its channel: it goes, stays or changes with it.
+    before = warehouse.channels.join(changes["channels"][0], "channel_id", "left_semi")
+    touched = before.select("playlist_id").union(changes["channels"][1].select("playlist_id")).where("playlist_id is not null").distinct()
+    touched = not_in_target(touched, given.playlists, "playlist_id").checkpoint()
+    channels = not_in_target(warehouse.channels, changes["channels"][0], "channel_id").unionByName(changes["channels"][1])
+    owners = channels.join(touched, "playlist_id", "left_semi").select("playlist_id", "channel_id").distinct()
+    changes["playlists"] = touched, owners.checkpoint()
+
+    found = []
+    for name in WAREHOUSE_SCHEMAS:
+        (touched, rows), key, columns = changes[name], KEYS[name], WAREHOUSE_SCHEMAS[name].names
+        old = warehouse.read(name).join(touched, key, "left_semi").select(key, F.struct(*columns).alias("old"))
+        both = old.join(rows.select(key, F.struct(*columns).alias("new")), key, "left")
+        counts = both.agg(F.count_if(F.col("new").isNull()), F.count_if(F.col("new").isNotNull() & ~F.col("old").eqNullSafe(F.col("new")))).first()
+        found.append((name, *counts))
+    for name in WAREHOUSE_SCHEMAS:
+        warehouse.replace(name, changes[name][0], rows=changes[name][1])
+    warehouse.replace("lake_harvests", harvests)
+    left = [(*row, warehouse.read(row[0]).count()) for row in found]
+    return warehouse.spark.createDataFrame(left, "table_name string, rows_deleted long, rows_changed long, rows_left long")
+
+
 # ---- merges ---------------------------------------------------------------------------------------------
 def merge_latest(warehouse: Warehouse, name: str, latest: DataFrame) -> list[int]:
     """Give ``channels`` or ``videos`` the values of ``latest``, one row per key; the slices that were rewritten.
@@ -114,6 +169,19 @@ def run_migrate_new_documents(spark: SparkSession, root: str) -> DataFrame:
     return migrate_new_documents(scratch_database(spark, root, KEYS))
 
 
+def run_migrate_landed_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Load the landed responses into the given tables, by way of segments."""
+    return migrate_landed_segments(scratch_database(spark, root, WAREHOUSE_KEYS), TableSet(spark, root))
+
+
+def run_withdraw_harvests(spark: SparkSession, root: str) -> DataFrame:
+    """Load the given lake, then withdraw each channel's first harvest."""
+    warehouse, given = scratch_database(spark, root, KEYS), TableSet(spark, root)
+    migrate_new_documents(warehouse)
+    documents = given.lake_harvests.where("channel.Channel_Id is not null")
+    return withdraw_harvests(warehouse, documents.groupBy("channel.Channel_Id").agg(F.min("harvest_seq").alias("harvest_seq")), given)
+
+
 # ---- expected-result SQL (DuckDB dialect) --------------------------------------------------------------------
 CREATE_WAREHOUSE_SQL = " UNION ALL ".join(
     f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, '{f.dataType.simpleString().upper()}' AS data_type,"

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidlake.plans.ingest import MAX_VIDEOS, comment_page_plan, distinct_pages, harvest_documents, ingest_playlist_items
+from vidlake.plans.ingest import MAX_VIDEOS, comment_page_plan, distinct_pages, harvest_documents, ingest_playlist_items, landed_of
 from vidlake.plans.migrate import migrate_lake, scratch_warehouse
 from vidlake.session import new_scratch_dir
 from vidlake.sources.schemas import HARVEST_REQUESTS, LAKE_HARVESTS, LANDING_KINDS
@@ -80,8 +80,7 @@ def complete_harvests(requests: DataFrame, playlist_r: DataFrame, video_r: DataF
 
 def documents_of(landed: TableSet, harvests: DataFrame) -> DataFrame:
     """Lake documents of the named harvests, from all that has landed for them so far."""
-    tables = (landed.harvest_requests, *(getattr(landed, name) for name, _ in LANDING_KINDS.values()))
-    return harvest_documents(*(t.join(harvests, "harvest_seq", "left_semi") for t in tables))
+    return harvest_documents(*landed_of(landed, harvests))
 
 
 def fold_harvests(landed: TableSet, lake: TableStore):
