@@ -91,6 +91,7 @@ def test_trie_counts_match_a_search_of_all_segmentations(docs, monkeypatch):
 def test_search_matches_all_products(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "SHARD_VECTORS", 90)
     monkeypatch.setattr(vector_search, "QUERY_BLOCK", 7)
+    monkeypatch.setattr(vector_search, "LEAF", 16)
     r = np.random.default_rng(2)
     vectors = {i: r.normal(0, 0.1, 6).tolist() for i in range(300)} | {i: [0.25] * 6 for i in range(300, 340)}
     odd = [(900, None), (920, [math.nan] * 6), (940, [None, 1.0]), (960, [math.inf] * 6), (None, [1.0] * 6)]
@@ -102,3 +103,6 @@ def test_search_matches_all_products(spark, monkeypatch):
         expected |= {(q, n): (i, -s) for n, (s, i) in enumerate(ranked, 1)}
     assert got == expected
     assert vector_search.top_inner_products(df.limit(0), F.lit(True)).collect() == []
+    twice = spark.createDataFrame([(0, [1.0]), (0, [2.0]), (3, [3.0])], "vec_id long, embedding array<double>")
+    rows = vector_search.top_inner_products(twice, F.col("vec_id") == 0, k=5).collect()
+    assert sorted((x.rank, x.vec_id, x.score) for x in rows) == [(1, 3, 3 * 64 * 64), (1, 3, 6 * 64 * 64), (2, 0, 2 * 64 * 64), (2, 0, 2 * 64 * 64)]
