@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from array import array
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -31,6 +32,18 @@ def test_odd_texts(text):
     assert tokens.encode(text.encode(), tokens.word_ids(PATH), 2) == expected(text)
 
 
+def test_words_of_real_documents(sf_small):
+    texts = pq.read_table(f"{sf_small}/documents.parquet", columns=["text"])["text"].to_pylist()
+    memory = tokens.word_ids(PATH)
+    assert all(tokens.encode((t or "").encode(), memory, 2) == expected(t or "") for t in texts)
+
+
+@settings(max_examples=600, deadline=None)
+@given(st.text(st.characters(max_codepoint=0x250), max_size=12))
+def test_latin_words(text):
+    assert tokens.encode(text.encode(), tokens.word_ids(PATH), 2) == expected(text)
+
+
 def test_a_full_memory_forgets_but_stays_right(monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 3)
     memory = tokens.WordMemory(lambda word: word * 2)

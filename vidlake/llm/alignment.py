@@ -26,6 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vidlake.llm.tokens import byte_values
 from vidlake.llm.words import map_rows, utf8
 from vidlake.session import new_scratch_dir
 
@@ -48,13 +49,6 @@ def common_cuts(first_ends: list[int], second_ends: list[int]) -> tuple[list[int
     return [*map(ends.__getitem__, common)], [*map(others.__getitem__, common)]
 
 
-def _byte_values() -> dict[str, int]:
-    """The character that byte-level vocabularies print for each byte: itself if visible, else one from 256 on."""
-    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    hidden = iter(range(256, 512))
-    return {chr(b if b in visible else next(hidden)): b for b in range(256)}
-
-
 class WordAligner:
     """Aligned ids of words, learned as they are met.  Word ``n`` has links ``starts[n]`` to ``starts[n + 1]``."""
 
@@ -64,7 +58,7 @@ class WordAligner:
 
         self.first, self.second = Tokenizer.from_file(byte_level_path), SentencePieceProcessor(model_file=pieces_path)
         self.first.encode_special_tokens = True
-        byte_of, names = _byte_values(), {i: name for name, i in self.first.get_vocab().items()}
+        byte_of, names = byte_values(), {i: name for name, i in self.first.get_vocab().items()}
         pieces = [self.second.id_to_piece(i) for i in range(len(self.second))]
         self.first_bytes = [bytes(byte_of.get(c, 0) for c in names.get(i, "")) for i in range(max(names, default=-1) + 1)]
         self.second_bytes = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]

@@ -7,13 +7,18 @@ dictionary look-up.
 
 from __future__ import annotations
 
+import json
+import re
 from array import array
 from collections.abc import Callable
 from functools import cache
 from typing import Any
 
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 250_000
 LONGEST_REMEMBERED = 100
+# Words whose letters are lower-cased one by one, and their parts in lower case.
+_PLAIN = re.compile("[!-~\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u017f]+")
+_PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z\xdf-\xf6\xf8-\u017f]+|[0-9]|[^a-z0-9\xdf-\xf6\xf8-\u017f]+")
 
 
 class WordMemory(dict):
@@ -39,36 +44,61 @@ class WordMemory(dict):
         return found
 
 
+def byte_values() -> dict[str, int]:
+    """The character that byte-level vocabularies print for each byte: itself if visible, else one from 256 on."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = iter(range(256, 512))
+    return {chr(b if b in visible else next(hidden)): b for b in range(256)}
+
+
 class WordEncoder:
     """Ids of one word.
 
-    Most words are ASCII letters, maybe with closing punctuation.  Where the tokenizer lower-cases letters and parts
-    them from punctuation, its vocabulary model alone gives the same ids for such words, several times faster.  A few
-    words tried at the start tell whether it does.
+    Most words are Latin letters, maybe with punctuation.  Where the file lower-cases letters, parts them from punctuation and
+    digits, and merges pieces in the order of their ids, such words are merged directly, several times faster than by
+    the tokenizer.  A few words tried at the start tell whether both agree.  Words that may hold an added token take the tokenizer.
     """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.split = self.tokenizer.model.tokenize
         self.largest_id = max(self.tokenizer.get_vocab().values(), default=0)
-        self.plain = all(self.by_model(w) == self.whole(w) for w in (b"a", b"The", b"ISN", b"re", b"Internationalization", b"zqxj"))
-        self.parts = self.plain and all(self.by_model(w) + self.whole(p) == self.whole(w + p) for w in (b"The", b"s") for p in (b",", b".", b"!!", b"?.", b";:"))
-
-    def whole(self, word: bytes) -> bytes:
-        return array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
-
-    def by_model(self, word: bytes) -> bytes:
-        return array("I", [token.id for token in self.split(word.lower().decode())]).tobytes()
+        self.added = [token.content[0] for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.merge = self._merger()
+        tried = ["a", "The", "ISN", "re", "Internationalization", "zqxj", "s,", "end.!!", "x1984-b", "(Ça", "Straße;", "€5", "it's", "We'Ll", "a_b"]
+        if self.merge and any(self.direct(word) != self.whole(word) for word in tried):
+            self.merge = None
+
+    def _merger(self):
+        """Merges pieces of a text that each end in a zero byte, which stands for the end of a word."""
+        from tiktoken import Encoding
+
+        model = json.loads(self.tokenizer.to_str())["model"]
+        vocabulary, end, byte_of = model.get("vocab"), model.get("end_of_word_suffix"), byte_values()
+        if model.get("type") != "BPE" or not end:
+            return None
+        made = [vocabulary["".join(m.split() if isinstance(m, str) else m)] for m in model["merges"]]
+        if made != sorted(made):
+            return None
+        ranks = {}
+        for name, i in vocabulary.items():
+            piece = bytes(byte_of.get(c, 0) for c in name.removesuffix(end))
+            if 0 not in piece:
+                ranks[piece + b"\0" * name.endswith(end)] = i
+        ranks[b"\0"] = self.largest_id + 1  # always merged with the byte before it
+        return Encoding("words", pat_str=r"[^\x00]*\x00", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    def whole(self, word: str) -> bytes:
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+
+    def direct(self, word: str) -> bytes:
+        return array("I", self.merge("\0".join(_PARTS.findall(word.lower())) + "\0")).tobytes()
 
     def __call__(self, word: bytes) -> bytes:
-        if self.plain and word.isalpha():
-            return self.by_model(word)
-        letters = word.rstrip(b",.!?;:")
-        if self.parts and letters.isalpha() and letters != word:
-            return self.by_model(letters) + self.whole(word[len(letters) :])
-        return self.whole(word)
+        text = word.decode()
+        plain = self.merge and _PLAIN.fullmatch(text) and not any(first in text for first in self.added)
+        return self.direct(text) if plain else self.whole(text)
 
 
 _encoder = cache(WordEncoder)
