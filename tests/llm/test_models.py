@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from vidlake.llm import cotraining, queries
+from vidlake.llm import cotraining, language_id, queries
 
 
 def test_held_out_languages(spark, sf_small):
@@ -27,6 +27,21 @@ def test_quality_of_unseen_documents_and_single_class(spark, sf_small):
     assert one_class.agg(F.min("score"), F.max("score")).first() == (0.5, 0.5)
 
 
+def test_columns_of_any_name_are_ignored(spark, sf_small):
+    docs, labels = queries.documents(spark, sf_small), spark.read.parquet(os.path.join(sf_small, "labels.parquet"))
+    odd = docs.selectExpr("*", "1 y", "2 calibrates", "'x' text_view", "'x' page_view", "3 id", "4 features", "5 label")
+    assert cotraining.score_quality(odd, labels, rounds=0, pool=None).count() == docs.count()
+    model = language_id.train_languages(odd, per_language=40)
+    assert odd.select(language_id.predict_language(model).alias("f")).where("f.lang = lang").count() > 0.8 * docs.count()
+
+
+def test_one_row_of_a_repeated_document_stays(spark):
+    text = " ".join(f"word{i}" for i in range(40))
+    docs = spark.createDataFrame([(1, text), (1, text), (2, text + " more"), (3, "another text"), (3, "with this key")], "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert sorted(map(tuple, kept.collect())) == [(1, text), (3, "another text"), (3, "with this key")]
+
+
 @pytest.mark.parametrize("folder", ["odd"])
 def test_pipeline_stages_keep_the_columns(spark, data_dir, folder):
     root = os.path.join(data_dir, folder)

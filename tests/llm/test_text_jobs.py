@@ -50,6 +50,16 @@ def test_measures(docs, rows):
     assert apply_rules(docs.limit(0)).count() == 0
 
 
+def test_long_texts_of_other_languages_pass(spark):
+    texts = [
+        "Мы шли по берегу реки и говорили о том, что было вчера, потому что никто не знал дороги домой. ",
+        "Siamo andati lungo il fiume e abbiamo parlato di quello che era successo, perché non si trovava la strada per tornare a casa. ",
+    ]
+    long = [(n, " ".join(random.Random(n).choices(text.split(), k=160))) for n, text in enumerate(texts)]
+    rows = apply_rules(spark.createDataFrame(long, "doc_id long, text string")).collect()
+    assert [r.failed_rules for r in rows] == [[], []]
+
+
 def test_repeated_passages(docs, rows):
     first, got = {}, {r.doc_id: r for r in drop_repeated_passages(docs).collect()}
     for i, text, *_ in rows:
@@ -61,10 +71,27 @@ def test_repeated_passages(docs, rows):
         assert (got[i].n_words, got[i].n_removed) == (len(words), len(cut))
         assert WORD.findall(got[i].text or "") == [w for at, w in enumerate(words) if at not in cut]
         assert cut or got[i].text == text
+        removed = set()
+        for f in got[i].factors:  # each can be copied back from the document that it names
+            source = WORD.findall(rows[f.source][1])
+            assert f.source < i and not removed & set(range(f.at, f.at + f.length))
+            assert source[f.source_at : f.source_at + f.length] == words[f.at : f.at + f.length]
+            removed |= set(range(f.at, f.at + f.length))
+        assert removed == cut
     assert sum(r.n_removed for r in got.values()) > 1000
     assert drop_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_passages_of_rows_that_share_a_key_or_have_odd_columns(spark):
+    passage, own = " ".join(f"p{i}" for i in range(60)), " ".join(f"q{i}" for i in range(70))
+    rows = [(1, passage), (5, passage + " tail"), (5, own), (None, passage), (5, None)]
+    docs = spark.createDataFrame([(i, t, "kept", 7, 8, 9) for i, t in rows], "doc_id long, text string, starts string, copies int, id int, n_words int")
+    got = {(r.doc_id, r.text): r for r in drop_repeated_passages(docs, prefix="_").collect()}
+    assert got.keys() == {(1, passage), (5, "tail"), (5, own), (None, passage), (5, None)}
+    assert all((r.starts, r.copies, r.id, r.n_words) == ("kept", 7, 8, 9) for r in got.values())
+    assert got[5, "tail"]._n_removed == 60 and got[5, own]._n_removed == 0
+
+
 def test_mix_meets_targets_and_repeats(spark, docs, rows):
     many = [(i, "w " * (i % 37), f"s{i % 7}" if i % 3 else "hot", 1) for i in range(3000)]
     big = spark.createDataFrame(many, docs.schema)

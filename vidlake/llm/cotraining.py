@@ -46,27 +46,28 @@ def score_quality(
     label: str = "quality",
     metadata: tuple[str, str, str] = ("source", "lang", "n_chars"),
     labelled: int = 3000,
-    pool: int = 3000,
+    pool: int | None = 3000,
     rounds: int = 3,
     sure: float = 0.95,
 ) -> DataFrame:
     """(key, score, good, text_score, page_score) of every document; scores are chances from 0 to 1.
 
-    The models learn from at most about ``labelled`` labelled and ``pool`` unlabelled documents, chosen by a hash of the key; all
-    documents are scored by their whole text.  A quarter of the labelled ones only calibrates.  Null labels are not used; null and
+    The models learn from at most about ``labelled`` labelled and ``pool`` unlabelled documents, chosen by a hash of the key, or from
+    all unlabelled ones if ``pool`` is None; all documents are scored by their whole text.  A quarter of the labelled ones only calibrates.  Null labels are not used; null and
     empty texts are scored like any other; repeated rows are scored each.  Where the labels don't hold both classes nothing
-    can be learned, and every score is 0.5.  An empty table gives an empty result.
+    can be learned, and every score is 0.5.  Other columns are ignored.  An empty table gives an empty result.
     """
     scratch_root(docs.sparkSession)
+    inputs = docs.select(F.col(key).alias("_id"), F.col(text).alias("_content"), *(c.alias(n) for n, c in _metadata(*metadata).items()))
     known = labels.where(F.col(label).isNotNull()).groupBy(F.col(key).alias("_id")).agg(F.max(label).cast("double").alias("y"))
-    ids = docs.select(F.col(key).alias("_id")).dropna().distinct().join(known, "_id", "left")
+    ids = inputs.select("_id").dropna().distinct().join(known, "_id", "left")
     share = F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) / 1e6
     with_label, without = ids.agg(F.count("y"), F.count_if(F.col("y").isNull())).first()
-    wanted = F.when(F.col("y").isNotNull(), labelled / max(with_label, 1)).otherwise(pool / max(without, 1))
+    wanted = F.when(F.col("y").isNotNull(), labelled / max(with_label, 1)).otherwise(1 if pool is None else pool / max(without, 1))
     chosen = ids.where(share < wanted).withColumn("calibrates", F.col("y").isNotNull() & (F.pmod(F.xxhash64("_id", F.lit(1)), F.lit(4)) == 0))
     hasher = FeatureHasher(inputCols=["_source", "_lang", "_length"], outputCol="page_view", numFeatures=512)
-    rows = docs.join(F.broadcast(chosen), docs[key] == chosen["_id"]).withColumns(_metadata(*metadata))
-    rows = hasher.transform(rows.withColumn("text_view", profile_vector(text, letters_only=False))).select("_id", "y", "calibrates", *VIEWS).checkpoint()
+    rows = inputs.join(chosen if pool is None else F.broadcast(chosen), "_id")
+    rows = hasher.transform(rows.withColumn("text_view", profile_vector("_content", letters_only=False))).select("_id", "y", "calibrates", *VIEWS).checkpoint()
     learned = F.when(~F.col("calibrates"), F.col("y"))
     classes = rows.agg(F.count_distinct(learned), F.count_distinct(F.when(F.col("calibrates"), F.col("y")))).first()
     if min(classes) < 2:
@@ -102,8 +103,7 @@ def score_quality(
         for texts in batches:
             yield pd.Series([float(np.clip(weights @ profile(t, letters_only=False) + intercept, -20, 20)) for t in texts], dtype="float64")
 
-    inputs = docs.select(F.col(key), F.col(text).alias("_content"), *(c.alias(n) for n, c in _metadata(*metadata).items()))
     scored = models["page_view"].transform(hasher.transform(inputs)).withColumn("_text", text_margin("_content")).withColumn("_page", _margin("page_view_raw"))
     chance = lambda margin: 1 / (1 + F.exp(-margin))
     score = chance(by_text * F.col("_text") + by_page * F.col("_page") + fit.intercept)
-    return scored.select(key, score.alias("score"), (score >= 0.5).alias("good"), chance(F.col("_text")).alias("text_score"), chance(F.col("_page")).alias("page_score"))
+    return scored.select(F.col("_id").alias(key), score.alias("score"), (score >= 0.5).alias("good"), chance(F.col("_text")).alias("text_score"), chance(F.col("_page")).alias("page_score"))

@@ -66,14 +66,21 @@ class LanguageModel:
 def train_languages(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", per_language: int = 600) -> LanguageModel:
     """Learn from at most ``per_language`` texts of each language, chosen by a hash of the key.
 
-    Rows with a null key, text or language are not used.
+    Rows with a null key, text or language are not used; rows that repeat a key are used together.  Other columns are ignored.
+    Without any usable row every language is ``und``.
     """
     scratch_root(labelled.sparkSession)
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    ids = labelled.select(F.col(key).alias("id"), F.col(lang).alias("lang")).dropna()
-    chosen = ids.withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= per_language).select("id").distinct()
-    rows = labelled.join(F.broadcast(chosen), labelled[key] == chosen["id"]).where(F.col(text).isNotNull() & F.col(lang).isNotNull())
-    rows = rows.select(F.col(lang).alias("lang"), profile_vector(text, letters_only=True).alias("features")).checkpoint()
+    usable = labelled.select(F.col(key).alias("id"), F.col(lang).alias("lang"), F.col(text).alias("content")).dropna()
+    # A first cut by each row's own hash leaves every task few rows of a frequent language to rank.
+    counts = {r.lang: r["count"] for r in usable.groupBy("lang").count().collect()}
+    share = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) / 1e6
+    near = F.lit(False)
+    for name, n in counts.items():
+        near = near | ((F.col("lang") == name) & (share < 1.5 * per_language / n + 20 / n))
+    by_hash = Window.partitionBy("lang").orderBy(share, "id")
+    chosen = usable.select("id", "lang").where(near).withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= per_language)
+    rows = usable.join(F.broadcast(chosen.select("id").distinct()), "id")
+    rows = rows.select("lang", profile_vector("content", letters_only=True).alias("features")).checkpoint()
     languages = sorted(r.lang for r in rows.select("lang").distinct().collect())
     family_of = {name: family for family, names in FAMILIES.items() for name in names}
     members: dict[str, list[str]] = {}

@@ -17,12 +17,21 @@ from vidlake.llm.words import words
 
 SYMBOLS = "#*$%&|<>"
 
-# The most frequent function words of English, German, French and Spanish.
+# Frequent function words of English, German, French, Spanish, Italian, Portuguese, Dutch, Swedish, Polish, Turkish,
+# Indonesian and Vietnamese.
 STOP_WORDS = (
     "the of and to in is that it for was on are with be by at or from this an a as "
     "der die und den von zu das mit ist im für auf ein eine nicht des dem sich auch "
     "la le les et est pour dans au qui sur que une un du par plus "
-    "el en y los se del las por con una no su lo como más de"
+    "el en y los se del las por con una no su lo como más de "
+    "il di che è e per non sono i della nel "
+    "o os do da em um uma não para ao "
+    "het een van te dat zijn op voor "
+    "och att det som är av på inte "
+    "w z na nie się że jest "
+    "ve bir bu için ile çok "
+    "yang dan di ini itu dengan untuk "
+    "và của là có không được cho"
 ).split()
 
 
@@ -48,10 +57,11 @@ RULES = (
     Rule("long_words", "word_chars", per="n_words", low=2, high=15),
     Rule("symbols", "n_symbols", per="n_words", high=0.1),
     Rule("repeated_lines", "n_dup_lines", per="n_lines", high=0.5),
-    Rule("few_stop_words", "n_stop_words", per="n_words", low=0.04, from_words=50),
+    # Only words in Latin letters count: the list holds none of other scripts.
+    Rule("few_stop_words", "n_stop_words", per="n_latin_words", low=0.04, from_words=50),
 )
 
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_stop_words")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_latin_words", "n_stop_words")
 
 
 def _repeat_words(found: Column) -> Column:
@@ -110,6 +120,7 @@ def measure(docs: DataFrame, text: str = "text", prefix: str = "") -> DataFrame:
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(F.col(lines))),
         "n_repeat_words": _repeat_words(F.col(found)),
+        "n_latin_words": F.regexp_count(own, F.lit(r"(?<![^\x20\x09-\x0D])[A-Za-z\u00C0-\u024F]")),
         "n_stop_words": F.size(F.filter(found, lambda w: w.isin([*STOP_WORDS, *map(str.capitalize, STOP_WORDS)]))),
     }
     # As one generated row the measures are computed once, also where a filter on the verdict follows.
