@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, one stage after the other.
 
-Each stage takes (spark, docs, tables folder) and returns the documents it keeps, the last one the
-packed pieces.  ``run`` writes every stage's result before the next one reads it, so a failure
+Each stage takes (spark, docs, tables folder) and returns the documents it keeps with the columns it got, the last one the
+packed pieces.  Null texts count as empty, an empty table stays empty, and columns of any further name pass through.  ``run`` writes every stage's result before the next one reads it, so a failure
 costs one stage at most.
 """
 
@@ -21,15 +21,23 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each near-duplicate group (five words, similarity 0.8)."""
+    """Keep the first document of each near-duplicate group (five words, similarity 0.8), and one row of it.
+
+    Documents without a doc_id belong to no group and stay.
+    """
     found = near_duplicates.find_near_duplicates(docs, size=5, percent=80)
     others = found.where("doc_id <> component_id").select("doc_id")
-    return docs.join(others.hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(others.hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
+    again = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
+    if again.isEmpty():
+        return kept
+    once = kept.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    return kept.join(again, "doc_id", "left_anti").select(*docs.columns).unionByName(once)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words and more that an earlier document holds; drop documents left without a word."""
-    cut = substring_dedup.drop_repeated_passages(docs, window=50).where("n_removed < n_words")
+    cut = substring_dedup.drop_repeated_passages(docs, window=50, prefix="_cut_").where("_cut_n_removed < _cut_n_words")
     return cut.select(*(F.length("text").cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else F.col(c) for c in docs.columns))
 
 
