@@ -55,7 +55,7 @@ def anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.
 
 
 def copied_windows(texts: DataFrame, window: int) -> DataFrame:
-    """(id, own, copies) for rows of an id, ``own`` and a text: the windows that a text with a smaller id holds too.
+    """(id, own, copies) for rows of an id, a text and ``own``: the windows that a text with a smaller id holds too.
 
     ``own`` tells texts with one id apart.  A copy has the window's first word, and the id and first word of its source.
     """
@@ -74,7 +74,7 @@ def copied_windows(texts: DataFrame, window: int) -> DataFrame:
             yield from zip(hashes[at].tolist(), [doc] * len(at), [own] * len(at), at.tolist())
 
     spark, place = texts.sparkSession, new_scratch_dir(texts.sparkSession, "anchors")
-    key, own, text = texts.columns
+    key, text, own = texts.columns
     content = [F.col(key), F.col(own), utf8(text)]
     found = map_rows(texts.select(*content), find_anchors, "id long, own int, found array<struct<anchor:long,first:int,last:int>>")
     found.select("id", "own", F.inline("found")).write.parquet(place)
@@ -134,11 +134,11 @@ def drop_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
                 rows.append((None if content is None else left.decode(), len((content or b"").split()), sum(f["length"] for f in factors), factors))
             yield pd.DataFrame(rows, columns=["text", "n_words", "n_removed", "factors"])
 
-    # Names that no column has.  Both joins read the documents from one exchange if they need the same columns of them.
+    # Names that no column has.  Both joins read the documents from one exchange if they need the same columns of them, in one order.
     own, copies, done = (name + "_" * max(map(len, docs.columns)) for name in ("own", "copies", "done"))
     marked = docs.withColumn(own, F.hash(text))
     keyed = marked.where(F.col(key).isNotNull())
-    found = copied_windows(keyed.select(key, own, text), window).withColumnsRenamed({"id": key, "own": own, "copies": copies})
+    found = copied_windows(keyed.select(key, text, own), window).withColumnsRenamed({"id": key, "own": own, "copies": copies})
     joined = keyed.join(found.hint("shuffle_hash"), [key, own], "left").select(*marked.columns, copies)
     joined = joined.unionByName(marked.where(F.col(key).isNull()), allowMissingColumns=True)
     new = [prefix + c for c in ("n_words", "n_removed", "factors")]

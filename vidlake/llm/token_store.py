@@ -27,6 +27,7 @@ from vidlake.llm.tokens import encode, word_ids
 from vidlake.llm.words import map_rows, mix, utf8
 
 SHARD_TOKENS = 64_000_000
+MOST_TASKS = 10_000
 
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
@@ -174,5 +175,7 @@ def read_tokens(spark: SparkSession, path: str, keys: DataFrame) -> DataFrame:
             asked.append(key)
         yield from answer(now, asked)
 
-    wanted = keys.select(F.col(name)).where(F.col(name).isNotNull()).repartitionByRange(name).sortWithinPartitions(name)
+    # Keys are small but their ids aren't, so the number of tasks follows the shards.
+    tasks = max(1, min(len(shards), MOST_TASKS))
+    wanted = keys.select(F.col(name)).where(F.col(name).isNotNull()).repartitionByRange(tasks, name).sortWithinPartitions(name)
     return map_rows(wanted, look_up, f"{name} long, start long, n_tokens long, ids binary")

@@ -16,8 +16,8 @@ from typing import Any
 
 REMEMBERED_WORDS = 250_000
 LONGEST_REMEMBERED = 100
-# Words whose letters are lower-cased one by one, and their parts in lower case.
-_PLAIN = re.compile("[!-~\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u017f]+")
+# Characters that are lower-cased one by one, and the parts of their words in lower case.
+_PLAIN = [chr(c) for r in ((0x21, 0x7F), (0xC0, 0xD7), (0xD8, 0xF7), (0xF8, 0x130), (0x131, 0x180)) for c in range(*r)]
 _PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z\xdf-\xf6\xf8-\u017f]+|[0-9]|[^a-z0-9\xdf-\xf6\xf8-\u017f]+")
 
 
@@ -64,7 +64,9 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.largest_id = max(self.tokenizer.get_vocab().values(), default=0)
-        self.added = [token.content[0] for token in self.tokenizer.get_added_tokens_decoder().values()]
+        added = {token.content[0] for token in self.tokenizer.get_added_tokens_decoder().values()}
+        self.plain = re.compile(f"[{re.escape(''.join(c for c in _PLAIN if c not in added))}]+").fullmatch
+        self.letters = not any(map(str.isalpha, added))
         self.merge = self._merger()
         tried = ["a", "The", "ISN", "re", "Internationalization", "zqxj", "s,", "end.!!", "x1984-b", "(Ça", "Straße;", "€5", "it's", "We'Ll", "a_b"]
         if self.merge and any(self.direct(word) != self.whole(word) for word in tried):
@@ -96,9 +98,10 @@ class WordEncoder:
         return array("I", self.merge("\0".join(_PARTS.findall(word.lower())) + "\0")).tobytes()
 
     def __call__(self, word: bytes) -> bytes:
+        if word.isalpha() and self.merge and self.letters:  # ASCII letters are one part
+            return array("I", self.merge(word.lower().decode() + "\0")).tobytes()
         text = word.decode()
-        plain = self.merge and _PLAIN.fullmatch(text) and not any(first in text for first in self.added)
-        return self.direct(text) if plain else self.whole(text)
+        return self.direct(text) if self.merge and self.plain(text) else self.whole(text)
 
 
 _encoder = cache(WordEncoder)
