@@ -106,17 +106,20 @@ def test_streams_with_late_files_and_a_restart_equal_one_batch(spark, tiny):
     pages.where(~late | (F.col("harvest_seq") % 2 == 0)).write.parquet(f"{folder}/comment_thread_responses.parquet")
 
     lake_store, work = TableStore(spark, new_scratch_dir(spark, "lake")), new_scratch_dir(spark, "work")
-    seen, seen_work = TableStore(spark, new_scratch_dir(spark, "seen")), new_scratch_dir(spark, "work")
+    jobs = {
+        new_scratch_dir(spark, "work"): (stream_comments.first_sightings, stream_comments.run_stream_dedupe_comments),
+        new_scratch_dir(spark, "work"): (stream_comments.comment_counts, stream_comments.run_stream_comment_counts),
+        new_scratch_dir(spark, "work"): (stream_comments.hourly_volume, stream_comments.run_stream_hourly_comment_volume),
+    }
 
     def run():
         stream_harvest.stream_harvest_to_lake(spark, folder, lake_store, work)
         stream = stream_comments.read_comment_pages(spark, f"{folder}/[c]omment_thread_responses.parquet", files_per_batch=3)
-        stream_comments._run(stream, stream_comments.fold_first_sightings(seen), seen_work)
+        return [(_sorted(job(stream, place)), whole) for place, (job, whole) in jobs.items()]
 
     run()
     pages.where(late & (F.col("harvest_seq") % 2 != 0)).write.mode("append").parquet(f"{folder}/comment_thread_responses.parquet")
-    run()
+    found = run()
     want = ingest.harvest_documents(*(getattr(landed, name) for name in LANDED))
     assert _sorted(lake_store.read("lake_harvests")) == _sorted(want)
-    assert seen.read("first_sightings").groupBy("comment_id").count().where("count > 1").isEmpty()
-    assert _sorted(stream_comments.deduplicated_comments(seen)) == _sorted(stream_comments.run_stream_dedupe_comments(spark, tiny))
+    assert all(rows == _sorted(whole(spark, tiny)) for rows, whole in found)

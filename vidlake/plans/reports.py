@@ -47,9 +47,17 @@ def top_viewed_videos(videos: DataFrame, channels: DataFrame, k: int = TOP_K) ->
     return top_k(joined, order, k).select("video_name", "view_count", "channel_name")
 
 
+def comment_counts(comments: DataFrame) -> DataFrame:
+    """(video_id, comment_count) over loaded comment rows."""
+    return comments.where(F.col("video_id").isNotNull()).groupBy("video_id").agg(F.count(F.lit(1)).alias("comment_count"))
+
+
 def comments_per_video(videos: DataFrame, comments: DataFrame) -> DataFrame:
     """Loaded comment rows per video that has any."""
-    counts = comments.where(F.col("video_id").isNotNull()).groupBy("video_id").agg(F.count(F.lit(1)).alias("comment_count"))
+    return counts_with_names(videos, comment_counts(comments))
+
+
+def counts_with_names(videos: DataFrame, counts: DataFrame) -> DataFrame:
     return videos.select("video_id", "video_name").join(counts, "video_id").select("video_id", "video_name", "comment_count")
 
 
@@ -94,23 +102,40 @@ def _avg_minutes(total: str, n: str):
     return F.when(c > 0, hundredths / F.lit(100.0))
 
 
-def avg_duration_per_channel(videos: DataFrame, channels: DataFrame) -> DataFrame:
-    """Mean video length in minutes per channel *name*; channels sharing a name merge."""
-    joined = _video_channel(videos, channels, ["duration_seconds"], ["channel_name"])
-    sums = joined.groupBy("channel_name").agg(
-        F.sum("duration_seconds").alias("_total"), F.count("duration_seconds").alias("_n")
+def length_sums(videos: DataFrame) -> DataFrame:
+    """(playlist_id, total, n): seconds of video and the number of videos that state them."""
+    return videos.groupBy("playlist_id").agg(F.sum("duration_seconds").alias("total"), F.count("duration_seconds").alias("n"))
+
+
+def avg_duration_per_channel(videos: DataFrame, channels: DataFrame, collation: str | None = None) -> DataFrame:
+    """Mean video length in minutes per channel *name*; channels sharing a name merge.
+
+    Names are compared exactly, or by a collation: ``UNICODE_CI_AI`` also merges names that differ only in case or accents.
+    """
+    return mean_lengths(length_sums(videos), channels, collation)
+
+
+def mean_lengths(sums: DataFrame, channels: DataFrame, collation: str | None = None) -> DataFrame:
+    """The report from ``length_sums``; merged names are shown as the first of them by code point."""
+    joined = sums.join(channels.select("playlist_id", "channel_name"), "playlist_id")
+    name = F.collate("channel_name", collation) if collation else F.col("channel_name")
+    merged = joined.groupBy(name.alias("_name")).agg(
+        F.min("channel_name").alias("channel_name"), F.sum("total").alias("_total"), F.sum("n").alias("_n")
     )
-    return sums.select("channel_name", _avg_minutes("_total", "_n").alias("avg_duration_minutes"))
+    return merged.select("channel_name", _avg_minutes("_total", "_n").alias("avg_duration_minutes"))
 
 
 def top_commented_videos(
     channels: DataFrame, playlists: DataFrame, videos: DataFrame, comments: DataFrame, k: int = TOP_K
 ) -> DataFrame:
     """The k videos with the most loaded comments, reached through the playlists table."""
-    per_video = comments.where(F.col("video_id").isNotNull()).groupBy("video_id").agg(F.count(F.lit(1)).alias("_n"))
+    return top_counted_videos(channels, playlists, videos, comment_counts(comments), k)
+
+
+def top_counted_videos(channels: DataFrame, playlists: DataFrame, videos: DataFrame, counts: DataFrame, k: int = TOP_K) -> DataFrame:
     linked = (
         videos.select("video_id", "video_name", "playlist_id")
-        .join(per_video, "video_id")
+        .join(counts.withColumnRenamed("comment_count", "_n"), "video_id")
         .join(playlists.select("playlist_id"), "playlist_id")
         .join(channels.select("playlist_id", "channel_name"), "playlist_id")
     )

@@ -1,7 +1,7 @@
 """Approximate aggregates: distinct commenters, duration quantiles and heavy-hitter authors.
 
 All of them are mergeable sketches or partial aggregates computed inside each map
-task (HyperLogLog++, the Greenwald-Khanna quantile summary, per-author partial
+task (HyperLogLog, the Greenwald-Khanna quantile summary, per-author partial
 counts), so a hot channel or author costs one small state per task.
 """
 
@@ -12,23 +12,19 @@ from pyspark.sql import functions as F
 
 from vidlake.plans.analytics import video_channel
 from vidlake.plans.ingest import distinct_pages
+from vidlake.session import scratch_root
 from vidlake.sources.tables import TableSet
 
 
-def approx_distinct_commenters_per_channel(
-    channels: DataFrame, videos: DataFrame, comments: DataFrame, rsd: float = 0.01
-) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-empty authors per channel."""
-    pairs = (
-        comments.where(F.col("comment_author").isNotNull() & (F.col("comment_author") != ""))
-        .select("video_id", "comment_author")
-        .distinct()
-    )
-    return (
-        pairs.join(video_channel(videos, channels), "video_id")
-        .groupBy("channel_id")
-        .agg(F.approx_count_distinct("comment_author", rsd).alias("approx_authors"))
-    )
+def approx_distinct_commenters_per_channel(channels: DataFrame, videos: DataFrame, comments: DataFrame, precision: int = 14) -> DataFrame:
+    """Estimated distinct non-empty authors per channel, within about 1 % at the default ``precision``.
+
+    Tasks sketch the authors of each video as they read comments; only sketches are shuffled, and a channel's are merged.
+    """
+    named = comments.where(F.col("comment_author").isNotNull() & (F.col("comment_author") != ""))
+    per_video = named.groupBy("video_id").agg(F.hll_sketch_agg("comment_author", precision).alias("authors"))
+    merged = per_video.join(video_channel(videos, channels), "video_id").groupBy("channel_id").agg(F.hll_union_agg("authors").alias("authors"))
+    return merged.select("channel_id", F.hll_sketch_estimate("authors").alias("approx_authors"))
 
 
 def approx_duration_quantiles(channels: DataFrame, videos: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -46,8 +42,9 @@ def approx_top_commenters(comment_responses: DataFrame, share: float = 0.001) ->
 
     Each comment counts once, with the author of its first sighting.  Counts are exact
     partial aggregates (so well inside any error bound); the threshold needs the total,
-    one scalar aggregate over the cached per-author counts.
+    one scalar aggregate over the checkpointed per-author counts.
     """
+    scratch_root(comment_responses.sparkSession)
     pages = distinct_pages(comment_responses.where(F.col("error").isNull() & F.col("response").isNotNull()))
     items = pages.select("harvest_seq", "page_no", F.posexplode("response.items").alias("pos", "c")).select(
         F.col("c.snippet.topLevelComment.id").alias("comment_id"),
@@ -56,7 +53,7 @@ def approx_top_commenters(comment_responses: DataFrame, share: float = 0.001) ->
     )
     first = items.where(F.col("comment_id").isNotNull()).groupBy("comment_id").agg(F.min_by("author", "_o").alias("author"))
     counted = first.where(F.col("author").isNotNull())
-    per_author = counted.groupBy("author").agg(F.count(F.lit(1)).alias("est_comments")).cache()
+    per_author = counted.groupBy("author").agg(F.count(F.lit(1)).alias("est_comments")).checkpoint()
     total = per_author.agg(F.sum("est_comments")).first()[0] or 0
     return per_author.where(F.col("est_comments") >= F.lit(total * share))
 

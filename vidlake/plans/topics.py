@@ -19,9 +19,12 @@ def comment_tokens(comments: DataFrame) -> DataFrame:
 
 
 def fit_topics(
-    comments: DataFrame, k: int = 8, vocab: int = 1 << 18, min_df: float = 1.0, iterations: int = 20, seed: int = 5
+    comments: DataFrame, k: int = 8, vocab: int | None = None, min_df: float = 1.0, iterations: int = 20, seed: int = 5
 ) -> tuple[CountVectorizerModel, LDAModel]:
+    """Learn ``k`` topics over the ``vocab`` most frequent words, or all words; the model holds a weight per topic and word."""
     tokens = comment_tokens(comments)
+    if vocab is None:
+        vocab = max(1, tokens.select(F.explode("tokens")).distinct().count())
     cv = CountVectorizer(inputCol="tokens", outputCol="counts", vocabSize=vocab, minDF=min_df).fit(tokens)
     counts = cv.transform(tokens).where(F.size("tokens") > 0).select("counts").persist(StorageLevel.MEMORY_AND_DISK)
     # Every iteration reads every comment; by default online LDA looks at a twentieth each time.
@@ -31,10 +34,10 @@ def fit_topics(
 
 
 def assign_topics(comments: DataFrame, cv: CountVectorizerModel, lda: LDAModel) -> DataFrame:
-    """Each comment with its most likely topic and that topic's weight; both null for a comment without words."""
+    """Each comment with its most likely topic and that topic's weight; both null for a comment without a known word."""
     scored = lda.transform(cv.transform(comment_tokens(comments)))
     dist = vector_to_array("topicDistribution")
-    best = F.when(F.size("tokens") > 0, F.array_max(dist))
+    best = F.nullif(F.array_max(dist), F.lit(0.0))  # a comment without a known word has no distribution
     return scored.select(
         "comment_id", (F.array_position(dist, best) - 1).cast("int").alias("topic"), best.alias("topic_weight")
     )

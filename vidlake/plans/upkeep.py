@@ -13,6 +13,7 @@ from vidlake.plans.analytics import erase_author_from_lake
 from vidlake.plans.ingest import harvest_to_lake, quarantine_rejects
 from vidlake.plans.lake import channel_name_versions, merge_name_history
 from vidlake.plans.migrate import migrate_lake, scratch_warehouse
+from vidlake.plans.report_parts import merged_reports
 from vidlake.plans.reports import REPORTS
 from vidlake.plans.warehouse import scratch_database
 from vidlake.session import new_scratch_dir
@@ -25,15 +26,18 @@ from vidlake.sources.warehouse import Warehouse
 def refresh_warehouse(store: TableStore, landed: TableSet) -> DataFrame:
     """Append new harvests to the lake, load it into the warehouse and write the ten reports anew.
 
-    Rejected harvests go to ``harvest_rejects`` with their reason, each report to ``report_<name>``.  Returns
+    Rejected harvests go to ``harvest_rejects`` with their reason, each report to ``report_<name>``.  Reports that
+    aggregate videos or comments read only the files added since the last refresh.  Returns
     the rows added to, and now in, the lake and each warehouse table.
     """
     added = {"lake_harvests": harvest_to_lake(store, landed).count()}
     quarantine_rejects(store, landed)
     added |= {r.table_name: r.rows_added for r in migrate_lake(store, store.read("lake_harvests")).collect()}
     with store.writer_lock():
+        tables = StoredTables(store)
+        merged = merged_reports(store, tables)
         for name, report in REPORTS.items():
-            store.write(f"report_{name}", report(StoredTables(store)), mode="replace")
+            store.write(f"report_{name}", merged[name] if name in merged else report(tables), mode="replace")
     totals = [(name, n, store.read(name).count()) for name, n in added.items()]
     return store.spark.createDataFrame(totals, "table_name string, rows_added long, rows_total long")
 

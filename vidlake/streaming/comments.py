@@ -1,12 +1,12 @@
 """Streaming jobs over landed comment pages.
 
-Pages are read as a file stream with the landing schema.  Each micro-batch is
-folded into insert-only key tables through ``foreachBatch``: the batch's keys are
-de-duplicated, anti-joined against what is already stored and committed
-atomically, so a replayed batch (after a stop, or a redelivered page) adds
-nothing, and the streaming checkpoint records which files were consumed.  The
-final answers are aggregates over those key tables, independent of arrival order
-and of how pages were split into batches.
+Pages are read as a file stream.  What has been seen is kept as Spark's own streaming state: duplicates are dropped, and first
+sightings found, by stateful operators whose state lies in the query's checkpoint.  So no batch rereads what earlier ones
+stored, and a stream that was stopped goes on where it ended.  The files a stream writes hold each new key once, and the final
+answers are aggregates over them, independent of arrival order and of how pages were split into batches.
+
+State grows with the number of different keys.  For many of them, let the session keep it in RocksDB
+(``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
@@ -18,9 +18,10 @@ from vidlake.functions.parsing import utc_instant
 from vidlake.operators.keys import first_wins
 from vidlake.session import new_scratch_dir
 from vidlake.sources.schemas import COMMENT_THREAD_RESPONSES
-from vidlake.sources.store import TableStore
 from vidlake.sources.tables import stream_path
 
+SIGHTING = ["harvest_seq", "page_no", "position"]
+
 
 def read_comment_pages(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(COMMENT_THREAD_RESPONSES)
@@ -29,16 +30,14 @@ def read_comment_pages(spark: SparkSession, path: str, files_per_batch: int | No
     return reader.parquet(path)
 
 
+def _ok(pages: DataFrame) -> DataFrame:
+    return pages.where(F.col("error").isNull() & F.col("response").isNotNull())
+
+
 def _items(pages: DataFrame) -> DataFrame:
-    ok = pages.where(F.col("error").isNull() & F.col("response").isNotNull())
     top = "c.snippet.topLevelComment"
-    return ok.select(
-        "harvest_seq", "request_id", "page_no", "fetched_at", F.posexplode("response.items").alias("position", "c")
-    ).select(
-        "harvest_seq",
-        "page_no",
-        "position",
-        "fetched_at",
+    return _ok(pages).select("harvest_seq", "request_id", "page_no", F.posexplode("response.items").alias("position", "c")).select(
+        *SIGHTING,
         F.col("request_id").alias("video_id"),
         F.col(f"{top}.id").alias("comment_id"),
         F.col(f"{top}.snippet.textDisplay").alias("comment_text"),
@@ -47,105 +46,77 @@ def _items(pages: DataFrame) -> DataFrame:
     )
 
 
-def _insert_new(store: TableStore, name: str, rows: DataFrame, keys: list[str]) -> None:
-    """Append rows whose key is not stored yet (the batch itself de-duplicated first)."""
-    batch = rows.dropDuplicates(keys)
-    if store.files(name):
-        batch = batch.join(store.read(name, rows.schema).select(*keys), keys, "left_anti")
-    store.write(name, batch)
-
-
-def _run(stream: DataFrame, fold, checkpoint: str) -> None:
-    query = stream.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def keep_distinct(rows: DataFrame, keys: list[str], work_dir: str) -> DataFrame:
+    """Write the stream's first row of each key, once and for all, until no file is left; all rows written so far."""
+    query = (
+        rows.dropDuplicates(keys)
+        .writeStream.format("parquet")
+        .option("path", f"{work_dir}/rows")
+        .option("checkpointLocation", f"{work_dir}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
     query.awaitTermination()
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{work_dir}/rows")
 
 
 # ---- running distinct counts per video --------------------------------------------------------------
-def fold_comment_counts(store: TableStore):
-    def fold(batch: DataFrame, _batch_id: int) -> None:
-        ok = batch.where(F.col("error").isNull() & F.col("response").isNotNull())
-        pages = ok.select(F.col("request_id").alias("video_id"), "harvest_seq", "page_no", "fetched_at")
-        _insert_new(store, "seen_pages", pages, ["video_id", "harvest_seq", "page_no"])
-        ids = _items(batch).where(F.col("comment_id").isNotNull()).select("video_id", "comment_id")
-        _insert_new(store, "seen_comment_ids", ids, ["video_id", "comment_id"])
-
-    return fold
-
-
-def comment_counts(store: TableStore) -> DataFrame:
-    pages = store.read("seen_pages", None).groupBy("video_id").agg(
-        F.count(F.lit(1)).alias("pages"), F.max("fetched_at").alias("last_fetched_at")
-    )
-    ids = store.read("seen_comment_ids", None).groupBy("video_id").agg(F.count(F.lit(1)).alias("distinct_comments"))
-    return pages.join(ids, "video_id", "left").select(
-        "video_id", F.coalesce("distinct_comments", F.lit(0).cast("bigint")).alias("distinct_comments"), "pages", "last_fetched_at"
-    )
+def comment_counts(pages: DataFrame, work_dir: str) -> DataFrame:
+    """Distinct comments and pages of each video, over all that has landed in the stream ``pages``."""
+    seen = _ok(pages).select(F.col("request_id").alias("video_id"), "harvest_seq", "page_no", "fetched_at")
+    seen = keep_distinct(seen, ["video_id", "harvest_seq", "page_no"], f"{work_dir}/pages")
+    ids = _items(pages).where(F.col("comment_id").isNotNull()).select("video_id", "comment_id")
+    ids = keep_distinct(ids, ["video_id", "comment_id"], f"{work_dir}/comments")
+    counted = seen.groupBy("video_id").agg(F.count(F.lit(1)).alias("pages"), F.max("fetched_at").alias("last_fetched_at"))
+    distinct = ids.groupBy("video_id").agg(F.count(F.lit(1)).alias("distinct_comments"))
+    none = F.lit(0).cast("bigint")
+    return counted.join(distinct, "video_id", "left").select("video_id", F.coalesce("distinct_comments", none).alias("distinct_comments"), "pages", "last_fetched_at")
 
 
 # ---- first sighting of each comment ------------------------------------------------------------------
-def fold_first_sightings(store: TableStore):
-    """Keep one stored row per comment id.  New ids are appended; only an earlier sighting that lands late rewrites the table."""
-    order = ["harvest_seq", "page_no", "position"]
-
-    def fold(batch: DataFrame, _batch_id: int) -> None:
-        items = _items(batch).where(F.col("comment_id").isNotNull()).drop("fetched_at")
-        best = first_wins(items, "comment_id", order)
-        if not store.files("first_sightings"):
-            store.write("first_sightings", best, key="comment_id")
-            return
-        stored = store.read("first_sightings", best.schema)
-        known = stored.select("comment_id", F.struct(*order).alias("_known"))
-        better = best.join(known, "comment_id", "left").where(F.col("_known").isNull() | (F.struct(*order) < F.col("_known"))).checkpoint()
-        news = better.drop("_known")
-        if better.where(F.col("_known").isNotNull()).isEmpty():
-            store.write("first_sightings", news, key="comment_id")
-        else:
-            others = stored.join(news.select("comment_id"), "comment_id", "left_anti")
-            store.write("first_sightings", others.unionByName(news), mode="replace", key="comment_id")
-
-    return fold
-
-
-def deduplicated_comments(store: TableStore) -> DataFrame:
-    return store.read("first_sightings", None).select(
+def first_sightings(pages: DataFrame, work_dir: str) -> DataFrame:
+    """One row per comment id, as in its first harvest, page and place, whatever arrived first.
+
+    The state holds each comment's earliest sighting so far.  Whenever an earlier one lands, the comment is written again; the table
+    at ``<work_dir>/sightings`` therefore holds a few comments more than once, and the earliest row counts.
+    """
+    items = _items(pages).where(F.col("comment_id").isNotNull())
+    best = first_wins(items, "comment_id", SIGHTING)
+
+    def write(batch: DataFrame, _number: int) -> None:
+        batch.write.mode("append").parquet(f"{work_dir}/sightings")  # a batch that runs again changes no answer
+
+    query = best.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", f"{work_dir}/checkpoint")
+    query.trigger(availableNow=True).start().awaitTermination()
+    stored = pages.sparkSession.read.schema(best.schema).parquet(f"{work_dir}/sightings")
+    return first_wins(stored, "comment_id", SIGHTING).select(
         "comment_id", "video_id", "comment_text", "comment_author", "comment_published_at", F.col("harvest_seq").alias("first_harvest_seq")
     )
 
 
 # ---- distinct comments per publish hour, late pages included -----------------------------------------
-def fold_hourly_volume(store: TableStore):
-    def fold(batch: DataFrame, _batch_id: int) -> None:
-        t = utc_instant(F.col("comment_published_at"))
-        rows = _items(batch).where(F.col("comment_id").isNotNull()).select(
-            F.timestamp_seconds(F.floor(F.unix_seconds(t) / 3600) * 3600).alias("window_start"), "comment_id"
-        ).where(F.col("window_start").isNotNull())
-        _insert_new(store, "hourly_comment_ids", rows, ["window_start", "comment_id"])
-
-    return fold
-
-
-def hourly_volume(store: TableStore) -> DataFrame:
-    ids = store.read("hourly_comment_ids", None)
+def hourly_volume(pages: DataFrame, work_dir: str) -> DataFrame:
+    """Distinct comments per whole hour of their publish time, however late their pages land."""
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds(utc_instant(F.col("comment_published_at"))) / 3600) * 3600)
+    rows = _items(pages).select(hour.alias("window_start"), "comment_id").dropna()
+    ids = keep_distinct(rows, ["window_start", "comment_id"], work_dir)
     return ids.groupBy("window_start").agg(F.count(F.lit(1)).alias("comments")).select(
         "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "comments"
     )
 
 
-# ---- runners: stream the landed pages under ``root`` into a fresh state store -------------------------
-def _stream_into(spark: SparkSession, root: str, purpose: str, make_fold) -> TableStore:
-    base = new_scratch_dir(spark, purpose)
-    store = TableStore(spark, f"{base}/state")
-    _run(read_comment_pages(spark, stream_path(root, "comment_thread_responses")), make_fold(store), f"{base}/checkpoint")
-    return store
+# ---- runners: stream the pages landed under ``root`` into a new folder ---------------------------------
+def _pages(spark: SparkSession, root: str) -> DataFrame:
+    return read_comment_pages(spark, stream_path(root, "comment_thread_responses"))
 
 
 def run_stream_comment_counts(spark: SparkSession, root: str) -> DataFrame:
-    return comment_counts(_stream_into(spark, root, "stream-comment-counts", fold_comment_counts))
+    return comment_counts(_pages(spark, root), new_scratch_dir(spark, "stream-comment-counts"))
 
 
 def run_stream_dedupe_comments(spark: SparkSession, root: str) -> DataFrame:
-    return deduplicated_comments(_stream_into(spark, root, "stream-dedupe", fold_first_sightings))
+    return first_sightings(_pages(spark, root), new_scratch_dir(spark, "stream-dedupe"))
 
 
 def run_stream_hourly_comment_volume(spark: SparkSession, root: str) -> DataFrame:
-    return hourly_volume(_stream_into(spark, root, "stream-hourly", fold_hourly_volume))
+    return hourly_volume(_pages(spark, root), new_scratch_dir(spark, "stream-hourly"))
