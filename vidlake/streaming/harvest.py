@@ -10,13 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
-from vidlake.plans.ingest import MAX_VIDEOS, comment_page_plan, distinct_pages, harvest_documents, ingest_playlist_items, landed_of
+from vidlake.plans.ingest import harvest_documents, landed_of
 from vidlake.plans.migrate import migrate_lake, scratch_warehouse
 from vidlake.session import new_scratch_dir
-from vidlake.sources.schemas import HARVEST_REQUESTS, LAKE_HARVESTS, LANDING_KINDS
+from vidlake.sources.schemas import LAKE_HARVESTS
 from vidlake.sources.store import TableStore
 from vidlake.sources.tables import TableSet, stream_path
+from vidlake.streaming.progress import landed_signals, touch
 
 LOADED_TABLES = ["channels", "playlists", "videos", "comments"]
 
@@ -52,84 +54,56 @@ def run_stream_migrate_new_harvests(spark: SparkSession, root: str) -> DataFrame
 
 
 # ---- landed response files -> lake documents ---------------------------------------------------------
-def complete_harvests(requests: DataFrame, playlist_r: DataFrame, video_r: DataFrame, comment_r: DataFrame) -> DataFrame:
-    """Harvests whose landing has finished: every listed video answered and its comment pages ended.
-
-    A video's comment pages have ended when, with no page number missing before it, a page
-    failed or carried no next-page token.  Harvests the checks reject are finished as well.
-    """
-    listed = ingest_playlist_items(playlist_r, MAX_VIDEOS)
-    answered = distinct_pages(video_r.where(F.col("page_no") == 0)).select(
-        "harvest_seq", F.col("request_id").alias("video_id"), F.coalesce(F.size("response.items"), F.lit(0)).alias("_n")
-    )
-    _, cuts = comment_page_plan(comment_r)
-    with_pages = distinct_pages(comment_r).select("harvest_seq", F.col("request_id").alias("video_id")).distinct()
-    ended = with_pages.join(
-        cuts.where(F.col("cause") == "missing_page").select("harvest_seq", "video_id"), ["harvest_seq", "video_id"], "left_anti"
-    )
-    pending = (
-        listed.join(answered, ["harvest_seq", "video_id"], "left")
-        .join(ended.withColumn("_ended", F.lit(True)), ["harvest_seq", "video_id"], "left")
-        .where(F.col("_n").isNull() | ((F.col("_n") > 0) & F.col("_ended").isNull()))
-        .select("harvest_seq")
-        .distinct()
-    )
-    has_playlist = distinct_pages(playlist_r.where(F.col("page_no") == 0)).select("harvest_seq").distinct()
-    return requests.select("harvest_seq").join(has_playlist, "harvest_seq", "left_semi").join(pending, "harvest_seq", "left_anti")
-
-
 def documents_of(landed: TableSet, harvests: DataFrame) -> DataFrame:
     """Lake documents of the named harvests, from all that has landed for them so far."""
     return harvest_documents(*landed_of(landed, harvests))
 
 
-def fold_harvests(landed: TableSet, lake: TableStore):
-    """Append harvests whose landing has finished, and mend stored documents for which more has landed since.
+def store_documents(landed: TableSet, lake: TableStore, harvests: DataFrame) -> None:
+    """Append the harvests' documents, and mend stored ones for which more has landed since.
 
     Only a stored document that changed makes the lake be rewritten; all else is appended.
     """
-
-    def fold(batch: DataFrame, _batch_id: int) -> None:
-        touched = batch.select("harvest_seq").distinct().checkpoint()
-        tables = (landed.harvest_requests, landed.playlist_item_responses, landed.video_responses, landed.comment_thread_responses)
-        finished = complete_harvests(*(t.join(touched, "harvest_seq", "left_semi") for t in tables))
-        with lake.writer_lock():
-            stored = lake.read("lake_harvests")
-            known = stored.select("harvest_seq").join(touched, "harvest_seq", "left_semi")
-            due = finished.union(known).distinct().checkpoint()
-            docs = documents_of(landed, due).checkpoint()
-            now = docs.select("harvest_seq", F.struct("channel", "videos").alias("_now"))
-            before = stored.join(due, "harvest_seq", "left_semi").join(now, "harvest_seq", "left")
-            if before.where(~F.struct("channel", "videos").eqNullSafe(F.col("_now"))).isEmpty():
-                lake.write("lake_harvests", docs.join(stored.select("harvest_seq"), "harvest_seq", "left_anti"), key="harvest_seq")
-            else:
-                others = stored.join(due, "harvest_seq", "left_anti")
-                lake.write("lake_harvests", others.unionByName(docs), mode="replace", key="harvest_seq")
-
-    return fold
+    with lake.writer_lock():
+        stored = lake.read("lake_harvests")
+        docs = documents_of(landed, harvests).checkpoint()
+        now = docs.select("harvest_seq", F.struct("channel", "videos").alias("_now"))
+        before = stored.join(harvests, "harvest_seq", "left_semi").join(now, "harvest_seq", "left")
+        if before.where(~F.struct("channel", "videos").eqNullSafe(F.col("_now"))).isEmpty():
+            lake.write("lake_harvests", docs.join(stored.select("harvest_seq"), "harvest_seq", "left_anti"), key="harvest_seq")
+        else:
+            others = stored.join(harvests, "harvest_seq", "left_anti")
+            lake.write("lake_harvests", others.unionByName(docs), mode="replace", key="harvest_seq")
 
 
 def stream_harvest_to_lake(spark: SparkSession, landed_root: str, lake: TableStore, work_dir: str) -> DataFrame:
     """Turn the landed files into documents until none is left; the lake then equals one batch harvest of them.
 
-    Harvests still waiting for responses at the end become documents of what they have.
+    Spark's keyed state knows when a harvest has landed whole.  Its responses are then read, once, from the landing tables;
+    those of harvests still under way aren't.  Harvests that still wait for responses at the end become documents of what they
+    have, and are mended when more lands.
     """
-    landed = TableSet(spark, landed_root)
-    touched = None
-    for name, schema in [("harvest_requests", HARVEST_REQUESTS), *LANDING_KINDS.values()]:
-        files = spark.readStream.schema(schema).parquet(stream_path(landed_root, name)).select("harvest_seq")
-        touched = files if touched is None else touched.unionByName(files)
-    query = (
-        touched.writeStream.foreachBatch(fold_harvests(landed, lake))
-        .option("checkpointLocation", f"{work_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
+    landed, log = TableSet(spark, landed_root), f"{work_dir}/touched"
+    kinds = "harvest_seq long, complete boolean, batch long, settled boolean"
+    spark.createDataFrame([], kinds).write.mode("append").parquet(log)
+
+    def fold(batch: DataFrame, number: int) -> None:
+        touched = batch.checkpoint()
+        touched.select("harvest_seq", "complete", F.lit(number).cast("long").alias("batch"), F.lit(False).alias("settled")).write.mode("append").parquet(log)
+        whole = touched.where("complete").select("harvest_seq")
+        if not whole.isEmpty():
+            store_documents(landed, lake, whole)
+
+    steps = landed_signals(spark, landed_root).groupBy("harvest_seq")
+    steps = steps.applyInPandasWithState(touch, "harvest_seq long, complete boolean", "known string", "append", GroupStateTimeout.NoTimeout)
+    query = steps.writeStream.foreachBatch(fold).option("checkpointLocation", f"{work_dir}/checkpoint").trigger(availableNow=True).start()
     query.awaitTermination()
-    waiting = landed.harvest_requests.select("harvest_seq").join(lake.read("lake_harvests").select("harvest_seq"), "harvest_seq", "left_anti")
-    docs = documents_of(landed, waiting.checkpoint())
-    with lake.writer_lock():
-        lake.write("lake_harvests", docs, key="harvest_seq")
+    latest = lambda settled: F.coalesce(F.max(F.when(F.col("settled") == settled, F.col("batch"))), F.lit(-1))
+    seen = spark.read.schema(kinds).parquet(log).groupBy("harvest_seq").agg(F.max("complete").alias("complete"), latest(False).alias("batch"), latest(True).alias("stored"))
+    partial = seen.where("not complete and batch > stored").select("harvest_seq", "complete", "batch").checkpoint()
+    if not partial.isEmpty():
+        store_documents(landed, lake, partial.select("harvest_seq"))
+        partial.withColumn("settled", F.lit(True)).write.mode("append").parquet(log)
     return lake.read("lake_harvests")
 
 

@@ -11,14 +11,14 @@ that is missing and the pages that came too early.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from vidlake.plans.ingest import MAX_VIDEOS
+from vidlake.plans.ingest import LANDED_TABLES, MAX_VIDEOS
 from vidlake.session import new_scratch_dir
 from vidlake.sources.schemas import ALL_SCHEMAS
 from vidlake.sources.tables import stream_path
@@ -30,15 +30,17 @@ class Progress:
     """What is known of one harvest."""
 
     def __init__(self, text: str | None = None) -> None:
-        self.channel, self.listed, self.answered, self.pages, self.step = json.loads(text) if text else (None, None, {}, {}, 0)
+        self.channel, self.described, self.listed, self.answered, self.pages, self.step = json.loads(text) if text else (None, False, None, {}, {}, 0)
 
     def text(self) -> str:
-        return json.dumps([self.channel, self.listed, self.answered, self.pages, self.step])
+        return json.dumps([self.channel, self.described, self.listed, self.answered, self.pages, self.step])
 
     def add(self, kind: str, id: str | None, page_no: int, flag: bool, ids: list[str] | None) -> None:
         """Take in one landed row; rows that came before change nothing."""
         if kind == "request":
             self.channel = id
+        elif kind == "channel":
+            self.described = True
         elif kind == "playlist":
             self.listed = sorted({*(self.listed or []), *(i for i in ids if i is not None)})
         elif kind == "video":
@@ -74,8 +76,23 @@ def follow(key: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState)
     state.update((now.text(),))
 
 
-def landed_signals(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """One narrow row for each landed row that says something about progress."""
+def touch(key: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add a harvest's new rows to its state; (harvest_seq, complete) if they say anything new.
+
+    Here a complete harvest also has its request and its channel's response.
+    """
+    before = state.get[0] if state.exists else None
+    now = Progress(before)
+    for batch in batches:
+        for row in batch.itertuples(index=False):
+            now.add(row.kind, row.id, row.page_no, row.flag, row.ids)
+    if now.text() != before:
+        yield pd.DataFrame({"harvest_seq": [key[0]], "complete": [now.counts()[3] and now.described and now.channel is not None]})
+    state.update((now.text(),))
+
+
+def landed_signals(spark: SparkSession, root: str, files_per_batch: int | None = None, tables: Sequence[str] = tuple(LANDED_TABLES)) -> DataFrame:
+    """One narrow row for each row landing in ``tables`` that says something about progress."""
 
     def stream(name: str) -> DataFrame:
         reader = spark.readStream.schema(ALL_SCHEMAS[name])
@@ -85,13 +102,14 @@ def landed_signals(spark: SparkSession, root: str, files_per_batch: int | None =
     empty = F.coalesce(F.size("response.items"), F.lit(0)) <= 0
     kinds = [
         ("harvest_requests", "request", F.col("channel_id"), None, F.lit(False), no_ids),
+        ("channel_responses", "channel", F.col("request_id"), None, F.lit(False), no_ids),
         ("playlist_item_responses", "playlist", F.col("request_id"), ~failed & (F.col("page_no") == 0), F.lit(False),
          F.coalesce(F.slice(F.col("response.items.contentDetails.videoId"), 1, MAX_VIDEOS), F.array().cast("array<string>"))),
         ("video_responses", "video", F.col("request_id"), ~failed, empty, no_ids),
         ("comment_thread_responses", "comments", F.col("request_id"), None, failed | F.col("response.nextPageToken").isNull(), no_ids),
     ]
     signals = None
-    for name, kind, own, keep, flag, ids in kinds:
+    for name, kind, own, keep, flag, ids in (k for k in kinds if k[0] in tables):
         rows = stream(name)
         rows = rows if keep is None else rows.where(keep)
         page = F.col("page_no") if "page_no" in rows.columns else F.lit(0)
@@ -106,7 +124,7 @@ def stream_harvest_progress(spark: SparkSession, root: str, work_dir: str, files
     The files in ``<work_dir>/progress`` hold each harvest's steps.  Its complete one is written once, in the batch that
     completes it, also if the stream is stopped and started again.
     """
-    signals = landed_signals(spark, root, files_per_batch)
+    signals = landed_signals(spark, root, files_per_batch, ["harvest_requests", "playlist_item_responses", "video_responses", "comment_thread_responses"])
     steps = signals.groupBy("harvest_seq").applyInPandasWithState(follow, PROGRESS, "known string", "append", GroupStateTimeout.NoTimeout)
     query = (
         steps.writeStream.format("parquet")
