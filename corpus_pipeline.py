@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, one stage after the other.
 
-Each stage takes (spark, docs, tables folder) and returns the documents it keeps with the columns it got, the last one the
-packed pieces.  Null texts count as empty, an empty table stays empty, and columns of any further name pass through.  ``run`` writes every stage's result before the next one reads it, so a failure
-costs one stage at most.
+Each stage takes (spark, docs, tables folder) and returns the documents it keeps with the columns it got, the last
+one the packed pieces.  Null texts count as empty, an empty table stays empty, and columns of any further name pass
+through.  ``run`` writes every stage's result before the next one reads it, so a failure costs one stage at most.
 """
 
 from __future__ import annotations

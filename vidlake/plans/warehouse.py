@@ -38,7 +38,10 @@ def describe_tables(warehouse: Warehouse) -> DataFrame:
         catalog.setCurrentDatabase(before)
     for name, rows in plain.items():
         stored = warehouse.read(name)
-        columns = [F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString().upper()).alias("data_type"), F.count(f.name).alias("filled")) for f in stored.schema]
+        columns = [
+            F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString().upper()).alias("data_type"), F.count(f.name).alias("filled"))
+            for f in stored.schema
+        ]
         filled = stored.agg(F.array(*columns).alias("c")).select(F.lit(name).alias("table_name"), F.inline("c"))
         counted = rows.agg(F.count(F.lit(1)).alias("row_count")).withColumn("table_name", F.lit(name))
         part = filled.join(counted, "table_name").select("table_name", "column_name", "data_type", "row_count", "filled")

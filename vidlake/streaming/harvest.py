@@ -99,7 +99,8 @@ def stream_harvest_to_lake(spark: SparkSession, landed_root: str, lake: TableSto
     query = steps.writeStream.foreachBatch(fold).option("checkpointLocation", f"{work_dir}/checkpoint").trigger(availableNow=True).start()
     query.awaitTermination()
     latest = lambda settled: F.coalesce(F.max(F.when(F.col("settled") == settled, F.col("batch"))), F.lit(-1))
-    seen = spark.read.schema(kinds).parquet(log).groupBy("harvest_seq").agg(F.max("complete").alias("complete"), latest(False).alias("batch"), latest(True).alias("stored"))
+    seen = spark.read.schema(kinds).parquet(log).groupBy("harvest_seq")
+    seen = seen.agg(F.max("complete").alias("complete"), latest(False).alias("batch"), latest(True).alias("stored"))
     partial = seen.where("not complete and batch > stored").select("harvest_seq", "complete", "batch").checkpoint()
     if not partial.isEmpty():
         store_documents(landed, lake, partial.select("harvest_seq"))
