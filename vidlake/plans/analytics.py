@@ -209,11 +209,12 @@ def search_videos_by_keyword(videos: DataFrame, term: str = "love") -> DataFrame
 
 def comment_word_counts(comments: DataFrame, k: int = 100) -> DataFrame:
     """The k most used words in comments, case-insensitive, with how many comments use each."""
-    found = comments.select(words(F.lower(unescape_comment_html(F.col("comment_text")))).alias("w"))
-    # Each use of a word counts once, and each comment's set of words once more in the other sum.
-    uses = F.transform("w", lambda w: F.struct(w.alias("word"), F.lit(1).alias("use"), F.lit(0).alias("comment")))
-    once = F.transform(F.array_distinct("w"), lambda w: F.struct(w.alias("word"), F.lit(0).alias("use"), F.lit(1).alias("comment")))
-    per_word = found.select(F.inline(F.concat(uses, once))).groupBy("word").agg(F.sum("use").alias("occurrences"), F.sum("comment").alias("comments"))
+    found = comments.select(F.array_sort(words(F.lower(unescape_comment_html(F.col("comment_text"))))).alias("w"))
+    # In order, a comment's first use of a word is the one that follows another word.
+    pairs = F.zip_with("w", F.concat(F.array(F.lit(None)), "w"), lambda word, before: F.struct(word.alias("word"), before.alias("before")))
+    uses = found.select(F.inline(pairs)).where(F.col("word").isNotNull())
+    first = F.count_if(~F.col("word").eqNullSafe(F.col("before")))
+    per_word = uses.groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"), first.alias("comments"))
     w = Window.orderBy(F.col("occurrences").desc(), F.col("word").asc())
     top = per_word.orderBy(F.col("occurrences").desc(), F.col("word").asc()).limit(k)
     return top.select("word", F.row_number().over(w).cast("int").alias("rank"), "occurrences", "comments")
