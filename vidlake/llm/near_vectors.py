@@ -107,7 +107,7 @@ def search_shard(stored: pd.DataFrame, asked: pd.DataFrame, k: int, trees: int,
 
 
 def nearest_by_angle(
-    vectors: DataFrame, queries: Column, k: int = 5, key: str = "vec_id", vector: str = "embedding", trees: int = 40, share: float = 0.2, least: int = 2000
+    vectors: DataFrame, queries: Column, k: int = 5, key: str = "vec_id", vector: str = "embedding", trees: int = 40, share: float = 0.2, least: int = 10_000
 ) -> DataFrame:
     """(query_id, rank, key, score): for rows where ``queries`` holds, the ``k`` other rows with the largest cosines found.
 
