@@ -10,6 +10,7 @@ reaches ``MOST_NODES`` starts anew, which costs time and changes no count.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 from functools import cache
 from math import log
@@ -40,39 +41,49 @@ def load_scores(path: str) -> dict[str, float]:
     return {model.id_to_piece(i): -log(rank + 2) for rank, i in enumerate(pieces)}
 
 
+_NONE, _SHORT = (float("-inf"), 0), (2, 1)
+
+
 class WordTrie:
     """Word -> number of tokens.  Characters outside the vocabulary take one token for each UTF-8 byte."""
 
     def __init__(self, scores: dict[str, float]) -> None:
         self.scores = scores
         self.byte = min(scores.values(), default=0.0) - 1
-        self.reach: dict[str, int] = {}  # last two letters -> longest piece that ends in them
+        found: dict[str, set[int]] = {}
         for piece in scores:
-            self.reach[piece[-2:]] = max(self.reach.get(piece[-2:], 0), len(piece))
+            if len(piece) > 2:
+                found.setdefault(piece[-3:], {1, 2}).add(len(piece))
+        self.sizes = {end: sorted(sizes, reverse=True) for end, sizes in found.items()}  # last three letters -> lengths of pieces
+        self.longest = max(map(len, scores), default=1)
         self.root: dict = {}
         self.nodes = 0
         self.counts = WordMemory(lambda word: self._insert(WORD_START + word.decode()))
 
     def _best(self, word: str, end: int, path: list[tuple[float, int]]) -> tuple[float, int]:
         """(score, -tokens) of the first ``end`` letters; ``path`` ends with those of all shorter prefixes that matter."""
-        score, tokens = path[-1]
-        size = len(word[end - 1].encode())
-        best = (score + size * self.byte, tokens - size)
-        longest = self.reach.get(word[max(0, end - 2) : end], 1)
-        for start in range(max(0, end - longest), end):
-            piece = self.scores.get(word[start:end])
+        best, piece, find = _NONE, None, self.scores.get
+        for size in self.sizes.get(word[end - 3 : end] if end > 2 else "", _SHORT):
+            if size > end:
+                continue
+            piece = find(word[end - size : end])
             if piece is not None:
-                score, tokens = path[start - end]
-                best = max(best, (score + piece, tokens - 1))
+                score, tokens = path[-size]
+                found = (score + piece, tokens - 1)
+                if found > best:
+                    best = found
+        if piece is None:  # the letter itself is no piece; if it is one, that beats its bytes
+            score, tokens = path[-1]
+            size = len(word[end - 1].encode())
+            best = max(best, (score + size * self.byte, tokens - size))
         return best
 
     def _insert(self, word: str) -> int:
         """Walk down the trie, scoring the prefixes that no earlier word had.  Very long words leave no nodes."""
         path = [(0.0, 0)]
         if len(word) > LONGEST_STORED:
-            most = max(self.reach.values(), default=1)
             for end in range(1, len(word) + 1):
-                path = [*path[-most:], self._best(word, end, path)]
+                path = [*path[-self.longest :], self._best(word, end, path)]
             return -path[-1][1]
         if self.nodes >= MOST_NODES:
             self.root, self.nodes = {}, 0
@@ -95,8 +106,12 @@ def count_tokens(docs: DataFrame, model: str, key: str = "doc_id", text: str = "
 
     def count(rows: Iterator[tuple]) -> Iterator[tuple]:
         trie = WordTrie(load_scores(model))
-        for doc, content in rows:
-            found = content.split()
-            yield doc, len(found), sum(map(trie.counts.__getitem__, found))
+        gc.disable()  # nodes hold no cycles, and going through all of them again and again takes a quarter of the time
+        try:
+            for doc, content in rows:
+                found = content.split()
+                yield doc, len(found), sum(map(trie.counts.__getitem__, found))
+        finally:
+            gc.enable()
 
     return map_rows(docs.select(F.col(key), utf8(text)), count, f"{key} long, n_words long, n_tokens long")
