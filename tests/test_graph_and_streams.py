@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from conftest import spark_rows
 from pyspark.sql import functions as F
 
+from vidlake.operators import cooccurrence
 from vidlake.operators.graph import bipartite_pagerank, connected_components
 from vidlake.plans import audience, ingest
 from vidlake.sources.tables import TableSet
@@ -94,6 +96,17 @@ def test_similar_channels_brute_force_across_block_layouts(spark):
     assert all(shared.get((b, a), n) == n for (a, b), n in shared.items())
 
 
+def test_only_the_best_pairs_leave_a_tile(monkeypatch):
+    monkeypatch.setattr(cooccurrence, "_STEP", 50)
+    # made-up channels that all share author 0, so every pair of them has a count
+    audiences = {f"C{i:02d}": {0, *(n for n in range(1, 30) if n % (i % 7 + 2) == 0)} for i in range(60)}
+    tile = pd.DataFrame([{"side": side, "item": c, "members": np.array(sorted(m))} for side in (0, 1) for c, m in audiences.items()])
+    got = cooccurrence._best_of_tile(tile, 3)
+    best = lambda a: sorted(((-len(audiences[a] & audiences[b]), b) for b in audiences if b != a))[:3]
+    assert len(got) == 180
+    assert set(got.itertuples(index=False, name=None)) == {(a, b, -n) for a in audiences for n, b in best(a)}
+
+
 def test_similar_channels_schema(spark, sf_small):
     out = audience.run_similar_channels_by_audience(spark, sf_small)
     assert [(f.name, f.dataType.simpleString()) for f in out.schema.fields] == [

@@ -1,20 +1,14 @@
-"""Exact co-occurrence counts between items that share members, as a blocked matrix product.
-
-Given distinct (member, item) rows, the count for two items is the number of members they
-share: the entries of ``A^T A`` for the member-by-item incidence matrix ``A``. Joining the
-rows to themselves on the member would emit every item pair of each member, which is quadratic
-in the items of a single busy member. Here the product is blocked instead:
-
-* members are hashed into ``member_blocks`` blocks and items into ``item_blocks`` blocks;
-* every row is sent, in one pass, as a left factor to the tasks ``(K, I, J)`` for all ``J`` and once as a
-  right factor to the tasks ``(K, J, I)`` for all ``J``;
-* each task multiplies its two dense 0/1 slices in chunks of members with numpy and emits the
-  non-zero entries of its ``item_block x item_block`` tile, so a task's output is bounded by the
-  tile size whatever the members look like;
-* the tiles are summed over the member blocks with a partially aggregated ``groupBy``.
-
-No task sees more than one member block crossed with two item blocks, and no member's item
-pairs are ever listed.
+"""For each item, the items that share the most members with it, exactly and without listing all pairs.
+
+Joining (member, item) rows to themselves on the member would emit every item pair of each member, which is quadratic in the
+items of a single busy member.  Here each item's members travel together as one row of numbers:
+
+* every item goes as a left side to one row of tiles, and as a right side to one column of tiles;
+* a tile holds all members of its items, so its counts are final, and only the ``k`` best per left item leave it;
+* the best of all tiles in a row are then ranked together.
+
+What is shuffled is the given rows, once per row and column of tiles, and ``k`` rows per item and column.  Counts of pairs that
+don't make the ``k`` best never leave their task.
 """
 
 from __future__ import annotations
@@ -26,77 +20,71 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vidlake.operators.topk import top_k_per_group
+from vidlake.session import scratch_root
+
 PAIR_SCHEMA = "item string, other_item string, shared long"
-_CHUNK = 4096
+MOST_ROWS_OF_TILES = 32
+_STEP = 1 << 22
 
 
-def _tile(rows: pd.DataFrame) -> pd.DataFrame:
-    """Shared-member counts for one (member block, item block, item block) task."""
-    left = rows[rows["_side"] == 0]
-    right = rows[rows["_side"] == 1]
+def _best_of_tile(tile: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The k right items that share the most members with each left item; ties go to the smaller name."""
+    left, right = tile[tile["side"] == 0], tile[tile["side"] == 1].sort_values("item")
+    found = [pd.DataFrame({"item": pd.Series(dtype=object), "other_item": pd.Series(dtype=object), "shared": pd.Series(dtype="int64")})]
     if left.empty or right.empty:
-        return _pairs([], [], [])
-    members, member_codes = np.unique(np.concatenate([left["member"].to_numpy(), right["member"].to_numpy()]), return_inverse=True)
-    lm, rm = member_codes[: len(left)], member_codes[len(left) :]
-    li_names, li = np.unique(left["item"].to_numpy(), return_inverse=True)
-    ri_names, ri = np.unique(right["item"].to_numpy(), return_inverse=True)
-    counts = np.zeros((len(li_names), len(ri_names)), dtype=np.int64)
-    for start in range(0, len(members), _CHUNK):
-        stop = start + _CHUNK
-        lsel, rsel = (lm >= start) & (lm < stop), (rm >= start) & (rm < stop)
-        if not lsel.any() or not rsel.any():
-            continue
-        lmat = np.zeros((min(stop, len(members)) - start, len(li_names)), dtype=np.float32)
-        rmat = np.zeros((lmat.shape[0], len(ri_names)), dtype=np.float32)
-        lmat[lm[lsel] - start, li[lsel]] = 1.0
-        rmat[rm[rsel] - start, ri[rsel]] = 1.0
-        # each entry is at most _CHUNK, exact in float32
-        counts += np.rint(lmat.T @ rmat).astype(np.int64)
-    a, b = np.nonzero(counts)
-    keep = li_names[a] != ri_names[b]
-    return _pairs(li_names[a][keep], ri_names[b][keep], counts[a, b][keep])
-
-
-def _pairs(items, others, shared) -> pd.DataFrame:
-    """The tile output with fixed column types, also when it is empty."""
-    return pd.DataFrame(
-        {
-            "item": pd.Series(items, dtype=object),
-            "other_item": pd.Series(others, dtype=object),
-            "shared": pd.Series(shared, dtype="int64"),
-        }
+        return found[0]
+    # The right items of each member, one member after the other.
+    names, owners = right["item"].to_numpy(), np.repeat(np.arange(len(right)), right["members"].map(len))
+    members = np.concatenate(right["members"].to_numpy())
+    order = np.argsort(members, kind="stable")
+    members, owners = members[order], owners[order]
+    for item, own in zip(left["item"], left["members"]):
+        starts = np.searchsorted(members, own)
+        sizes = np.searchsorted(members, own, side="right") - starts
+        ends = np.cumsum(sizes)
+        counts = np.zeros(len(names), dtype=np.int64)
+        # A few million places at a time, however many members an item has.
+        cuts = np.unique([0, *np.searchsorted(ends, np.arange(_STEP, ends[-1], _STEP)), len(own)])
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            size = sizes[a:b]
+            places = np.repeat(starts[a:b] - np.cumsum(size) + size, size) + np.arange(size.sum())
+            counts += np.bincount(owners[places], minlength=len(names))
+        others = np.flatnonzero(counts)
+        others = others[names[others] != item]
+        ranks = others - counts[others] * len(names)  # falling counts, then rising names
+        best = others if len(others) <= k else others[np.argpartition(ranks, k - 1)[:k]]
+        found.append(pd.DataFrame({"item": item, "other_item": names[best], "shared": counts[best]}))
+    return pd.concat(found, ignore_index=True)
+
+
+def most_shared(pairs: DataFrame, member: str, item: str, k: int, rows: int, columns: int) -> DataFrame:
+    """(item, other_item, shared, rank): the ``k`` items that share the most members with each item, ties to the smaller name.
+
+    ``pairs`` holds distinct (member, item) rows without nulls.  ``rows`` and ``columns`` of tiles should keep the members of one
+    row's and one column's items within a task.
+    """
+    scratch_root(pairs.sparkSession)
+    # A member of one item alone is shared by none.  The numbers are stored, since computing them again could give others.
+    numbers = pairs.groupBy(member).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(member, F.monotonically_increasing_id().alias("_id")).checkpoint()
+    packed = pairs.join(numbers, member).groupBy(F.col(item).cast("string").alias("item")).agg(F.collect_list("_id").alias("members"))
+    place = lambda n: F.pmod(F.xxhash64("item"), F.lit(n)).cast("int")
+    each = lambda n: F.sequence(F.lit(0), F.lit(n - 1))
+    # One pass over the items gives both sides.
+    sides = F.concat(
+        F.transform(each(columns), lambda j: F.struct(F.lit(0).alias("side"), place(rows).alias("i"), j.alias("j"))),
+        F.transform(each(rows), lambda i: F.struct(F.lit(1).alias("side"), i.alias("i"), place(columns).alias("j"))),
     )
+    routed = packed.select("item", "members", F.inline(sides))
+    best = routed.groupBy("i", "j").applyInPandas(lambda tile: _best_of_tile(tile, k), PAIR_SCHEMA)
+    return top_k_per_group(best, "item", [F.col("shared").desc(), F.col("other_item").asc()], k)
 
 
-def shared_member_counts(
-    pairs: DataFrame, member: str, item: str, item_blocks: int, member_blocks: int
-) -> DataFrame:
-    """(item, other_item, shared) for every ordered pair of distinct items sharing a member.
+def tile_counts(items: int, pairs: int, items_per_block: int = 2048, rows_per_block: int = 2_000_000) -> tuple[int, int]:
+    """Rows and columns of tiles for ``items`` distinct items and ``pairs`` (member, item) rows.
 
-    ``pairs`` holds distinct (member, item) rows without nulls. ``item_blocks`` should keep a
-    tile (items per block squared) within task memory; ``member_blocks`` should keep one member
-    block's rows of two item blocks within a task.
+    Columns keep to what a task holds.  More rows than that only spread the work, so beyond ``MOST_ROWS_OF_TILES`` their number
+    no longer grows with the items.
     """
-    item_blocks, member_blocks = max(1, int(item_blocks)), max(1, int(member_blocks))
-    base = pairs.select(
-        F.col(member).cast("string").alias("member"),
-        F.col(item).cast("string").alias("item"),
-        F.pmod(F.xxhash64(member), F.lit(member_blocks)).alias("_k"),
-        F.pmod(F.xxhash64(item), F.lit(item_blocks)).alias("_b"),
-    )
-    # one pass over the rows emits both factor roles: left of (K, I, J) and right of (K, J, I) for every J
-    blocks = F.sequence(F.lit(0).cast("long"), F.lit(item_blocks - 1).cast("long"))
-    roles = F.concat(
-        F.transform(blocks, lambda j: F.struct(F.lit(0).alias("side"), F.col("_b").alias("i"), j.alias("j"))),
-        F.transform(blocks, lambda j: F.struct(F.lit(1).alias("side"), j.alias("i"), F.col("_b").alias("j"))),
-    )
-    routed = base.select("member", "item", "_k", F.explode(roles).alias("_r")).select(
-        "member", "item", "_k", F.col("_r.i").alias("_i"), F.col("_r.j").alias("_j"), F.col("_r.side").alias("_side")
-    )
-    tiles = routed.groupBy("_k", "_i", "_j").applyInPandas(_tile, PAIR_SCHEMA)
-    return tiles.groupBy("item", "other_item").agg(F.sum("shared").alias("shared"))
-
-
-def block_counts(items: int, rows: int, items_per_block: int = 2048, rows_per_block: int = 2_000_000) -> tuple[int, int]:
-    """Item and member block counts for ``items`` distinct items and ``rows`` (member, item) rows."""
-    return max(1, math.ceil(items / items_per_block)), max(1, math.ceil(rows / rows_per_block))
+    columns = max(1, math.ceil(pairs / rows_per_block))
+    return max(columns, min(MOST_ROWS_OF_TILES, math.ceil(items / items_per_block))), columns

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidlake.operators.cooccurrence import block_counts, shared_member_counts
+from vidlake.operators.cooccurrence import most_shared, tile_counts
 from vidlake.operators.graph import bipartite_pagerank, connected_components
-from vidlake.operators.topk import top_k_per_group
 from vidlake.plans.analytics import video_channel
 from vidlake.sources.tables import TableSet
 
@@ -48,18 +47,14 @@ def similar_channels_by_audience(
 ) -> DataFrame:
     """For each channel, the k other channels sharing the most distinct comment authors with it.
 
-    Shared-author counts are the exact entries of the author-by-channel incidence product,
-    computed block-wise (see ``vidlake.operators.cooccurrence``) so that an author active on
-    many channels never expands into a list of channel pairs. Ties go to the smaller channel id.
-    The block counts come from the channel table and the comment row count (a bound on the
+    Shared-author counts are the exact entries of the author-by-channel incidence product, of which each task hands on only the
+    best per channel (see ``vidlake.operators.cooccurrence``).  Ties go to the smaller channel id.
+    The number of tasks comes from the channel table and the comment row count (a bound on the
     distinct author-channel rows that Parquet answers from its footers).
     """
-    item_blocks, member_blocks = block_counts(
-        channels.select("channel_id").distinct().count(), comments.count(), channels_per_block, rows_per_block
-    )
+    rows, columns = tile_counts(channels.select("channel_id").distinct().count(), comments.count(), channels_per_block, rows_per_block)
     edges = audience_edges(channels, videos, comments).where(F.col("node").isNotNull())
-    shared = shared_member_counts(edges, "hub", "node", item_blocks, member_blocks)
-    ranked = top_k_per_group(shared, "item", [F.col("shared").desc(), F.col("other_item").asc()], k)
+    ranked = most_shared(edges, "hub", "node", k, rows, columns)
     return ranked.select(
         F.col("item").alias("channel_id"),
         F.col("rank").cast("int").alias("rank"),
