@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from vidlake.plans import migrate, warehouse
 from vidlake.session import new_scratch_dir
-from vidlake.sources.schemas import WAREHOUSE_SCHEMAS
+from vidlake.sources.schemas import LAKE_HARVESTS, WAREHOUSE_SCHEMAS
 from vidlake.sources.store import DuplicateKeyError
 from vidlake.sources.tables import TableSet
 from vidlake.sources.warehouse import SLICE, Warehouse
@@ -89,6 +89,22 @@ def test_loads_of_new_documents_equal_one_load_of_all(spark, sf_small, monkeypat
     assert {r.rows_added for r in warehouse.migrate_new_documents(parts).collect()} == {0}
 
 
+def test_harvest_numbers_far_apart_share_slices(spark, monkeypatch):
+    monkeypatch.setattr("vidlake.sources.warehouse.HARVESTS_PER_SLICE", 10)
+    wh = warehouse.scratch_database(spark, "")
+    far = lambda a, b: spark.range(a, b).select((F.col("id") * 10**12).alias("harvest_seq"), F.lit(None).cast(LAKE_HARVESTS["channel"].dataType).alias("channel"), F.lit(None).cast(LAKE_HARVESTS["videos"].dataType).alias("videos"))
+    slices = lambda: {r[0]: r[1] for r in spark.table(wh.name_of("lake_harvests")).groupBy(SLICE).count().collect()}
+    wh.append("lake_harvests", far(1, 31))
+    assert slices() == {n * 10**12: 10 for n in (1, 11, 21)}
+    wh.append("lake_harvests", far(31, 36))
+    assert slices() == {n * 10**12: m for n, m in [(1, 10), (11, 10), (21, 10), (31, 5)]}
+    assert wh.replace("lake_harvests", far(12, 14)) == [11 * 10**12]
+    assert wh.replace("lake_harvests", far(2, 3), rows=far(2, 3)) == [10**12]
+    wh.append("lake_harvests", far(12, 14))
+    wh.append("lake_harvests", far(0, 1))
+    assert slices() == {n * 10**12: m for n, m in [(1, 11), (11, 10), (21, 10), (31, 5)]}
+
+
 def test_merges_rewrite_only_slices_that_change(spark, sf_small):
     wh = warehouse.scratch_database(spark, sf_small, ["videos"])
     latest = migrate.latest_videos(TableSet(spark, sf_small).lake_harvests)
