@@ -13,7 +13,7 @@ from vidlake.session import new_scratch_dir
 from vidlake.sources.schemas import LAKE_HARVESTS, WAREHOUSE_SCHEMAS
 from vidlake.sources.store import DuplicateKeyError
 from vidlake.sources.tables import TableSet
-from vidlake.sources.warehouse import SLICE, Warehouse
+from vidlake.sources.warehouse import SLICE, Warehouse, buckets_for
 
 
 def _sorted(df):
@@ -105,6 +105,23 @@ def test_harvest_numbers_far_apart_share_slices(spark, monkeypatch):
     assert slices() == {n * 10**12: m for n, m in [(1, 11), (11, 10), (21, 10), (31, 5)]}
 
 
+def test_small_tables_have_few_files_and_documents_stay_in_place(spark, sf_small):
+    root, partitions = new_scratch_dir(spark, "given"), "spark.sql.shuffle.partitions"
+    ids = spark.range(4000).select(F.concat(F.lit("p"), "id").alias("playlist_id"), F.concat(F.lit("c"), "id").alias("channel_id"))
+    ids.write.parquet(f"{root}/playlists.parquet")
+    before = spark.conf.get(partitions)
+    spark.conf.set(partitions, "100")
+    try:
+        wh = warehouse.scratch_database(spark, root, ["playlists"])
+        assert buckets_for(spark, 10**9) == 100
+    finally:
+        spark.conf.set(partitions, before)
+    assert _sorted(wh.playlists) == _sorted(ids) and len(_files(wh, "playlists")) <= 16 * 16
+    wh.append("lake_harvests", TableSet(spark, sf_small).lake_harvests)
+    plan = warehouse.new_documents(wh)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_merges_rewrite_only_slices_that_change(spark, sf_small):
     wh = warehouse.scratch_database(spark, sf_small, ["videos"])
     latest = migrate.latest_videos(TableSet(spark, sf_small).lake_harvests)

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from vidlake.operators.keys import not_in_target
 from vidlake.plans import migrate
 from vidlake.plans.ingest import LANDED_TABLES, harvest_segments
-from vidlake.session import new_scratch_dir
+from vidlake.session import new_scratch_dir, store_once
 from vidlake.sources.schemas import WAREHOUSE_KEYS, WAREHOUSE_SCHEMAS
 from vidlake.sources.tables import TableSet
-from vidlake.sources.warehouse import KEYS, SLICE, Warehouse
+from vidlake.sources.warehouse import KEYS, SLICE, Warehouse, buckets_for
 
 LOADED = "loaded_harvests"
 
@@ -59,7 +59,7 @@ def new_documents(warehouse: Warehouse) -> DataFrame:
     spark, lake = warehouse.spark, warehouse.spark.table(warehouse.name_of("lake_harvests"))
     spark.sql(f"CREATE TABLE IF NOT EXISTS {warehouse.name_of(LOADED)} (harvest_seq BIGINT) USING parquet")
     loaded = spark.table(warehouse.name_of(LOADED))
-    new = lake.select("harvest_seq", SLICE).join(loaded, "harvest_seq", "left_anti").checkpoint()
+    new = store_once(lake.select("harvest_seq", SLICE).join(loaded, "harvest_seq", "left_anti"), "new-documents")
     first, last = new.agg(F.min(SLICE), F.max(SLICE)).first()
     documents = lake.where(F.col(SLICE).between(first or 0, -1 if last is None else last))
     return documents.join(new.select("harvest_seq"), "harvest_seq", "left_semi").drop(SLICE)
@@ -110,21 +110,21 @@ def withdraw_harvests(warehouse: Warehouse, harvests: DataFrame, given: TableSet
     ``given`` holds the rows that didn't come from the lake; they stay as they are.  A key that a remaining document holds too takes
     its values from the first of those.  Withdrawing the same harvests again changes nothing.
     """
-    harvests = harvests.select("harvest_seq").distinct().checkpoint()
+    harvests = store_once(harvests.select("harvest_seq").distinct(), "withdrawn")
     lake, firsts = warehouse.read("lake_harvests"), {"channels": migrate.first_channels, "videos": migrate.first_videos, "comments": migrate.first_comments}
     bad, rest = (lake.join(harvests, "harvest_seq", how) for how in ("left_semi", "left_anti"))
     changes = {}
     for name, first in firsts.items():
         key = KEYS[name]
-        touched = not_in_target(first(bad).select(key), getattr(given, name), key).checkpoint()
-        changes[name] = touched, first(rest).join(touched, key, "left_semi").checkpoint()
+        touched = store_once(not_in_target(first(bad).select(key), getattr(given, name), key), f"touched-{name}")
+        changes[name] = touched, store_once(first(rest).join(touched, key, "left_semi"), f"changed-{name}")
     # A playlist row belongs to its channel: it goes, stays or changes with it.
     before = warehouse.channels.join(changes["channels"][0], "channel_id", "left_semi")
     touched = before.select("playlist_id").union(changes["channels"][1].select("playlist_id")).where("playlist_id is not null").distinct()
-    touched = not_in_target(touched, given.playlists, "playlist_id").checkpoint()
+    touched = store_once(not_in_target(touched, given.playlists, "playlist_id"), "touched-playlists")
     channels = not_in_target(warehouse.channels, changes["channels"][0], "channel_id").unionByName(changes["channels"][1])
     owners = channels.join(touched, "playlist_id", "left_semi").select("playlist_id", "channel_id").distinct()
-    changes["playlists"] = touched, owners.checkpoint()
+    changes["playlists"] = touched, store_once(owners, "changed-playlists")
 
     found = []
     for name in WAREHOUSE_SCHEMAS:
@@ -156,9 +156,11 @@ def merge_latest(warehouse: Warehouse, name: str, latest: DataFrame) -> list[int
 # ---- runners: each works on a new database, filled with the given tables -----------------------------------
 def scratch_database(spark: SparkSession, root: str, names=(), slices: int = 16) -> Warehouse:
     """A new database in the scratch folder that holds the named tables' rows."""
-    warehouse = Warehouse(spark, f"vidlake_{uuid.uuid4().hex[:12]}", slices=slices)
+    tables = TableSet(spark, root)
+    largest = max((getattr(tables, name).count() for name in names if name in WAREHOUSE_KEYS), default=0)
+    warehouse = Warehouse(spark, f"vidlake_{uuid.uuid4().hex[:12]}", slices=slices, buckets=buckets_for(spark, largest))
     warehouse.create(new_scratch_dir(spark, "database"))
-    fill_warehouse(warehouse, TableSet(spark, root), names)
+    fill_warehouse(warehouse, tables, names)
     return warehouse
 
 
